@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what each query returns, used to test the Spark jobs."""
+
+ORACLES: dict[str, str] = {}
