@@ -40,7 +40,7 @@ def typed_field(parsed: Column, name: str, data_type) -> Column:
     if isinstance(data_type, StringType):
         ok = kind == "STRING"
     elif isinstance(data_type, IntegerType):
-        ok = kind.isin(*_INTEGRAL) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+        ok = kind.isin(*_INTEGRAL)
     elif isinstance(data_type, DoubleType):
         ok = kind.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL(")
     else:

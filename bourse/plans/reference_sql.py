@@ -1,0 +1,402 @@
+"""DuckDB SQL stating what the batch jobs return, as an independent check.
+
+The SQL reads the input tables as views named ``listings``, ``daily_quotes``,
+``record_lines`` and ``quote_messages``.  It is written with joins where the
+Spark jobs use single aggregations or windows, and computes in integer
+hundredths (cents) with explicit half-away-from-zero division, so that the
+two agree to the last digit.
+"""
+
+# Half-away-from-zero integer division, a / b for b > 0.
+def _half_up(a: str, b: str) -> str:
+    return f"(sign({a}) * ((2 * abs({a}) + ({b})) // nullif(2 * ({b}), 0)))"
+
+
+def _signed_half_up(a: str, b: str) -> str:
+    """a / b rounded half away from zero for any sign of b; NULL for b = 0."""
+    return (
+        f"(sign({a}) * sign({b}) * ((2 * abs({a}) + abs({b})) // nullif(2 * abs({b}), 0)))"
+    )
+
+
+def _cents_mean(x: str, places: int = 6) -> str:
+    micro = f"sum(({x}::DECIMAL(38,{places}) * {10**places})::HUGEINT)"
+    return _half_up(micro, f"{10 ** (places - 2)} * count({x})")
+
+
+DATE_SHAPE = "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'"
+VALID_DATE = (
+    f"coalesce(regexp_full_match(trading_date, {DATE_SHAPE}) "
+    "AND try_strptime(trading_date, '%d/%m/%Y') IS NOT NULL, false)"
+)
+
+AVERAGES = f"""
+quotes AS (
+  SELECT *, CASE WHEN {VALID_DATE} THEN try_strptime(trading_date, '%d/%m/%Y') END AS d
+  FROM daily_quotes
+),
+averages AS (
+  SELECT code, year(d)::INT AS trading_year, month(d)::INT AS trading_month,
+         {_cents_mean('open')} AS open_c, {_cents_mean('close')} AS close_c,
+         {_cents_mean('low')} AS low_c, {_cents_mean('high')} AS high_c,
+         {_cents_mean('volume')} AS volume_c
+  FROM quotes GROUP BY code, year(d), month(d)
+)"""
+
+MONTHLY = f"""{AVERAGES},
+monthly AS (
+  SELECT a.trading_year, a.trading_month, l.code AS company_code, l.name AS company_name,
+         trim(split_part(l.headquarter, ';', 1), ' ') AS headquarters,
+         l.sector, l.sub_industry, open_c, close_c, low_c, high_c, volume_c
+  FROM averages a JOIN listings l ON a.code = l.code
+)"""
+
+MONTHLY_OUT = """trading_year, trading_month, company_code, company_name, headquarters, sector,
+  sub_industry, open_c::DOUBLE / 100 AS opening, close_c::DOUBLE / 100 AS closing,
+  low_c::DOUBLE / 100 AS low, high_c::DOUBLE / 100 AS high, volume_c::DOUBLE / 100 AS volume"""
+
+GROWTH_PCT = _signed_half_up("(close_c - open_c) * 10000", "open_c")
+
+GROWTH = f"""{MONTHLY},
+bounds AS (
+  SELECT company_code, company_name, min(trading_year) AS min_year, max(trading_year) AS max_year,
+         min(trading_month) AS min_month, max(trading_month) AS max_month
+  FROM monthly GROUP BY company_code, company_name
+),
+st AS (
+  SELECT DISTINCT m.company_code, m.company_name, m.open_c
+  FROM monthly m JOIN bounds b ON m.company_code = b.company_code AND m.company_name = b.company_name
+  WHERE m.trading_year = b.min_year AND m.trading_month = b.min_month
+),
+en AS (
+  SELECT DISTINCT m.company_code, m.company_name, m.close_c
+  FROM monthly m JOIN bounds b ON m.company_code = b.company_code AND m.company_name = b.company_name
+  WHERE m.trading_year = b.max_year AND m.trading_month = b.max_month
+),
+growth AS (
+  SELECT st.company_code, st.company_name, open_c, close_c,
+         {GROWTH_PCT}::DOUBLE / 100 AS growth_percent
+  FROM st JOIN en ON st.company_code = en.company_code AND st.company_name = en.company_name
+)"""
+
+CHRONO = f"""{MONTHLY},
+periods AS (
+  SELECT company_code, company_name,
+         min(trading_year * 12 + trading_month) AS fp, max(trading_year * 12 + trading_month) AS lp
+  FROM monthly
+  WHERE company_name IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT NULL
+  GROUP BY company_code, company_name
+),
+cst AS (
+  SELECT DISTINCT p.company_code, p.company_name, p.fp, p.lp, m.open_c
+  FROM periods p JOIN monthly m ON m.company_code = p.company_code
+   AND m.company_name = p.company_name AND m.trading_year * 12 + m.trading_month = p.fp
+),
+cen AS (
+  SELECT DISTINCT p.company_code, p.company_name, m.close_c
+  FROM periods p JOIN monthly m ON m.company_code = p.company_code
+   AND m.company_name = p.company_name AND m.trading_year * 12 + m.trading_month = p.lp
+),
+chrono AS (
+  SELECT cst.company_code, cst.company_name, fp, lp, open_c, close_c,
+         {GROWTH_PCT}::DOUBLE / 100 AS growth_percent
+  FROM cst JOIN cen ON cst.company_code = cen.company_code AND cst.company_name = cen.company_name
+)"""
+
+SECTOR_MEANS = f"""{MONTHLY},
+jan AS (
+  SELECT sector, trading_year, {_half_up('sum(open_c)', 'count(open_c)')} AS jan_c
+  FROM monthly WHERE trading_month = 1 AND sector IS NOT NULL AND trading_year IS NOT NULL
+  GROUP BY sector, trading_year
+),
+dec AS (
+  SELECT sector, trading_year, {_half_up('sum(close_c)', 'count(close_c)')} AS dec_c
+  FROM monthly WHERE trading_month = 12 AND sector IS NOT NULL AND trading_year IS NOT NULL
+  GROUP BY sector, trading_year
+)"""
+
+SECTOR_GROWTH = f"""{SECTOR_MEANS},
+sg AS (
+  SELECT jan.sector, jan.trading_year, (dec_c - jan_c)::DOUBLE / 100 AS growth
+  FROM jan JOIN dec ON jan.sector = dec.sector AND jan.trading_year = dec.trading_year
+)"""
+
+LISTING_ORDER = "code NULLS FIRST, headquarter NULLS FIRST, sector NULLS FIRST, sub_industry NULLS FIRST"
+SURPLUS = f"""numbered AS (
+  SELECT code, name, headquarter, sector, sub_industry,
+         row_number() OVER (PARTITION BY name ORDER BY {LISTING_ORDER}) AS rn
+  FROM listings
+)"""
+
+
+# Feed and message decoding: typed fields checked with json_type.
+def _field(doc: str, name: str, kind: str) -> str:
+    path = f"'$.\"{name}\"'"
+    t = f"json_type({doc}, {path})"
+    if kind == "int":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract({doc}, {path}) AS INTEGER) END"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract({doc}, {path}) AS DOUBLE) END"
+    return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({doc}, {path}) END"
+
+
+def _decoded(doc: str, obj: str) -> str:
+    name = (
+        f"coalesce({_field(doc, 'comapany_name', 'str')}, {_field(doc, 'company_name', 'str')})"
+    )
+    cols = [
+        ("trading_year", _field(doc, "trading_year", "int")),
+        ("trading_month", _field(doc, "trading_month", "int")),
+        ("company_code", _field(doc, "company_code", "str")),
+        ("company_name", name),
+        ("headquarters", _field(doc, "headquarters", "str")),
+        ("sector", _field(doc, "sector", "str")),
+        ("sub_industry", _field(doc, "sub_industry", "str")),
+        ("opening", _field(doc, "opening", "double")),
+        ("closing", _field(doc, "closing", "double")),
+        ("low", _field(doc, "low", "double")),
+        ("high", _field(doc, "high", "double")),
+        ("volume", _field(doc, "volume", "double")),
+    ]
+    return ",\n  ".join(f"CASE WHEN {obj} THEN {expr} END AS {n}" for n, expr in cols)
+
+
+def _is_object(doc: str) -> str:
+    # CASE, not AND: DuckDB evaluates both sides of AND.
+    return f"coalesce(CASE WHEN json_valid({doc}) THEN json_type({doc}) END = 'OBJECT', false)"
+
+
+FEED = f"""feed_docs AS (
+  SELECT CASE WHEN {_is_object('line')} THEN line END AS doc FROM record_lines
+),
+feed AS (
+  SELECT {_decoded('doc', 'true')} FROM feed_docs WHERE doc IS NOT NULL
+)"""
+
+MESSAGES = f"""msgs AS (
+  SELECT partition, "offset", decode(key) AS key, decode(value) AS v FROM quote_messages
+),
+objs AS (
+  SELECT partition, "offset", key, CASE WHEN {_is_object('v')} THEN v END AS doc FROM msgs
+),
+decoded AS (
+  SELECT partition, "offset", key, {_decoded('doc', 'doc IS NOT NULL')} FROM objs
+)"""
+
+# Record growth over feed rows: exact on the numbers as written (10 places).
+def _record_growth(source: str) -> str:
+    s = "(opening::DECIMAL(38,10) * 10000000000)::HUGEINT"
+    e = "(closing::DECIMAL(38,10) * 10000000000)::HUGEINT"
+    g = _signed_half_up(f"({e} - {s}) * 10000", s)
+    return f"""
+rb AS (
+  SELECT company_code, company_name, min(trading_year) AS min_year, max(trading_year) AS max_year,
+         min(trading_month) AS min_month, max(trading_month) AS max_month
+  FROM {source} WHERE company_name IS NOT NULL GROUP BY company_code, company_name
+),
+rs AS (
+  SELECT r.company_code, r.company_name, r.opening FROM {source} r JOIN rb
+    ON r.company_code IS NOT DISTINCT FROM rb.company_code AND r.company_name = rb.company_name
+  WHERE r.trading_year = rb.min_year AND r.trading_month = rb.min_month
+),
+re AS (
+  SELECT r.company_code, r.company_name, r.closing FROM {source} r JOIN rb
+    ON r.company_code IS NOT DISTINCT FROM rb.company_code AND r.company_name = rb.company_name
+  WHERE r.trading_year = rb.max_year AND r.trading_month = rb.max_month
+),
+cand AS (
+  SELECT rs.company_code, rs.company_name, {g.replace('opening', 'rs.opening').replace('closing', 're.closing')}::DOUBLE / 100 AS growth_percent
+  FROM rs JOIN re ON rs.company_code IS NOT DISTINCT FROM re.company_code
+   AND rs.company_name = re.company_name
+)
+SELECT row_number() OVER (ORDER BY growth_percent DESC NULLS LAST, company_code NULLS FIRST,
+         company_name NULLS FIRST)::INT AS position, company_code, growth_percent
+FROM cand ORDER BY growth_percent DESC NULLS LAST, company_code NULLS FIRST, company_name NULLS FIRST
+LIMIT 10"""
+
+
+def _record_sector_growth(source: str) -> str:
+    def mean(x):
+        return _cents_mean(x, 10)
+
+    return f"""
+rj AS (
+  SELECT sector, trading_year, {mean('opening')} AS jan_c FROM {source}
+  WHERE trading_month = 1 AND sector IS NOT NULL AND trading_year IS NOT NULL
+  GROUP BY sector, trading_year
+),
+rd AS (
+  SELECT sector, trading_year, {mean('closing')} AS dec_c FROM {source}
+  WHERE trading_month = 12 AND sector IS NOT NULL AND trading_year IS NOT NULL
+  GROUP BY sector, trading_year
+)
+SELECT rj.sector, rj.trading_year, (dec_c - jan_c)::DOUBLE / 100 AS growth
+FROM rj JOIN rd ON rj.sector = rd.sector AND rj.trading_year = rd.trading_year"""
+
+
+MONTHLY_PRICE_AVERAGES_SQL = f"""WITH {AVERAGES}
+SELECT code, trading_year, trading_month, open_c::DOUBLE / 100 AS open, close_c::DOUBLE / 100 AS close,
+       low_c::DOUBLE / 100 AS low, high_c::DOUBLE / 100 AS high, volume_c::DOUBLE / 100 AS volume
+FROM averages"""
+
+MONTHLY_STOCK_DATA_SQL = f"WITH {MONTHLY}\nSELECT {MONTHLY_OUT} FROM monthly"
+LONDON_MONTHLY_RECORDS_SQL = MONTHLY_STOCK_DATA_SQL + "\nWHERE headquarters = 'London'"
+DECEMBER_RECORDS_SQL = MONTHLY_STOCK_DATA_SQL + "\nWHERE trading_month = 12"
+CLOSING_ABOVE_OPENING_SQL = MONTHLY_STOCK_DATA_SQL + "\nWHERE close_c - open_c > 0"
+COMPANY_ATTRIBUTES_SQL = f"""WITH {MONTHLY}
+SELECT DISTINCT company_code, company_name, headquarters, sub_industry FROM monthly"""
+
+COMPANY_PERIOD_BOUNDS_SQL = f"WITH {GROWTH}\nSELECT * FROM bounds"
+
+BOUNDARY_PERIOD_RECORDS_SQL = f"""WITH {GROWTH}
+SELECT 'start' AS edge, {MONTHLY_OUT.replace('trading_year, trading_month, company_code, company_name', 'm.trading_year, m.trading_month, m.company_code, m.company_name')}
+FROM monthly m JOIN bounds b ON m.company_code = b.company_code AND m.company_name = b.company_name
+WHERE m.trading_year = b.min_year AND m.trading_month = b.min_month
+UNION ALL
+SELECT 'end' AS edge, {MONTHLY_OUT.replace('trading_year, trading_month, company_code, company_name', 'm.trading_year, m.trading_month, m.company_code, m.company_name')}
+FROM monthly m JOIN bounds b ON m.company_code = b.company_code AND m.company_name = b.company_name
+WHERE m.trading_year = b.max_year AND m.trading_month = b.max_month"""
+
+COMPANY_GROWTH_SQL = f"""WITH {GROWTH}
+SELECT company_code, company_name, open_c::DOUBLE / 100 AS start_opening,
+       close_c::DOUBLE / 100 AS end_closing, growth_percent FROM growth"""
+
+COMPANY_GROWTH_CHRONOLOGICAL_SQL = f"""WITH {CHRONO}
+SELECT company_code, company_name, open_c::DOUBLE / 100 AS start_opening,
+       close_c::DOUBLE / 100 AS end_closing, growth_percent FROM chrono"""
+
+_TOP = """SELECT row_number() OVER (ORDER BY growth_percent DESC NULLS LAST, company_code, company_name)::INT
+         AS position, company_code, growth_percent
+FROM {src} ORDER BY growth_percent DESC NULLS LAST, company_code, company_name LIMIT 10"""
+
+TOP_GROWTH_COMPANIES_SQL = f"WITH {GROWTH}\n" + _TOP.format(src="growth")
+TOP_GROWTH_COMPANIES_CHRONOLOGICAL_SQL = f"WITH {CHRONO}\n" + _TOP.format(src="chrono")
+
+POSITIVE_GROWTH_COMPANIES_SQL = f"""WITH {GROWTH},
+attrs AS (SELECT DISTINCT company_code, company_name, headquarters, sub_industry FROM monthly)
+SELECT a.headquarters, a.sub_industry, g.company_code, g.company_name, g.growth_percent
+FROM growth g JOIN attrs a ON g.company_code = a.company_code AND g.company_name = a.company_name
+WHERE g.close_c - g.open_c > 0"""
+
+GROWTH_DROPPED_BY_BOUNDS_SQL = f"""WITH {CHRONO},
+indep AS (
+  SELECT p.company_code, p.company_name FROM periods p
+  WHERE EXISTS (SELECT 1 FROM monthly m, (SELECT company_code, company_name, min(trading_year) y0,
+                  min(trading_month) m0 FROM monthly GROUP BY ALL) b0
+                WHERE b0.company_code = p.company_code AND b0.company_name = p.company_name
+                  AND m.company_code = p.company_code AND m.company_name = p.company_name
+                  AND m.trading_year = b0.y0 AND m.trading_month = b0.m0)
+    AND EXISTS (SELECT 1 FROM monthly m, (SELECT company_code, company_name, max(trading_year) y1,
+                  max(trading_month) m1 FROM monthly GROUP BY ALL) b1
+                WHERE b1.company_code = p.company_code AND b1.company_name = p.company_name
+                  AND m.company_code = p.company_code AND m.company_name = p.company_name
+                  AND m.trading_year = b1.y1 AND m.trading_month = b1.m1)
+)
+SELECT company_code, company_name, ((fp - 1) // 12)::INT AS first_year, ((fp - 1) % 12 + 1)::INT AS first_month,
+       ((lp - 1) // 12)::INT AS last_year, ((lp - 1) % 12 + 1)::INT AS last_month
+FROM periods p
+WHERE NOT EXISTS (SELECT 1 FROM indep i WHERE i.company_code = p.company_code AND i.company_name = p.company_name)"""
+
+SECTOR_MONTH_AVERAGE_SQL = f"""WITH {SECTOR_MEANS}
+SELECT coalesce(jan.sector, dec.sector) AS sector, coalesce(jan.trading_year, dec.trading_year) AS trading_year,
+       jan_c::DOUBLE / 100 AS jan_opening, dec_c::DOUBLE / 100 AS dec_closing
+FROM jan FULL OUTER JOIN dec ON jan.sector = dec.sector AND jan.trading_year = dec.trading_year"""
+
+SECTOR_YEARLY_GROWTH_SQL = f"WITH {SECTOR_GROWTH}\nSELECT * FROM sg"
+SECTOR_GROWTH_EXTREMES_SQL = f"""WITH {SECTOR_GROWTH}
+SELECT sector, min(growth) AS min_growth, max(growth) AS max_growth FROM sg GROUP BY sector"""
+SECTOR_WORST_YEAR_SQL = f"""WITH {SECTOR_GROWTH}
+SELECT x.sector, x.trading_year, x.growth FROM sg x,
+  (SELECT sector, min(growth) AS growth FROM sg GROUP BY sector) y
+WHERE x.sector = y.sector AND x.growth = y.growth ORDER BY x.growth"""
+SECTOR_BEST_YEAR_SQL = f"""WITH {SECTOR_GROWTH}
+SELECT x.sector, x.trading_year, x.growth FROM sg x,
+  (SELECT sector, max(growth) AS growth FROM sg GROUP BY sector) y
+WHERE x.sector = y.sector AND x.growth = y.growth ORDER BY x.growth DESC"""
+SECTOR_GROWTH_RANKED_SQL = f"""WITH {SECTOR_GROWTH}
+SELECT g.sector, g.trading_year, g.growth,
+  CASE WHEN g.growth IS NOT NULL THEN (1 + (SELECT count(*) FROM sg h WHERE h.sector = g.sector AND h.growth < g.growth))::INT END AS worst_rank,
+  CASE WHEN g.growth IS NOT NULL THEN (1 + (SELECT count(*) FROM sg h WHERE h.sector = g.sector AND h.growth > g.growth))::INT END AS best_rank
+FROM sg g"""
+
+COUNT_LISTINGS_SQL = "SELECT count(*) AS listing_rows FROM listings"
+DEDUPE_LISTINGS_BY_NAME_SQL = f"""WITH {SURPLUS}
+SELECT code, name, headquarter, sector, sub_industry FROM numbered WHERE rn = 1"""
+DISTINCT_LISTING_ROWS_SQL = "SELECT DISTINCT code, name, headquarter, sector, sub_industry FROM listings"
+HAS_DUPLICATE_LISTINGS_SQL = """SELECT coalesce(max(n) > 1, false) AS has_duplicates
+FROM (SELECT name, count(*) AS n FROM listings GROUP BY name)"""
+LISTING_SURPLUS_ROWS_SQL = f"""WITH {SURPLUS}
+SELECT code, name, headquarter, sector, sub_industry FROM numbered WHERE rn > 1"""
+DUPLICATE_COMPANIES_SQL = f"""WITH {SURPLUS}
+SELECT DISTINCT code, name, headquarter, sector, sub_industry FROM numbered WHERE rn > 1"""
+ORPHAN_QUOTES_SQL = """SELECT code, count(*) AS quote_rows FROM daily_quotes q
+WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.code = q.code) GROUP BY code"""
+LISTINGS_WITHOUT_QUOTES_SQL = """SELECT code, count(*) AS listing_rows FROM listings l
+WHERE NOT EXISTS (SELECT 1 FROM daily_quotes q WHERE q.code = l.code) GROUP BY code"""
+UNPARSEABLE_QUOTE_DATES_SQL = f"""SELECT code, trading_date, open, close, low, high, volume
+FROM daily_quotes WHERE NOT {VALID_DATE}"""
+REPEATED_QUOTE_ROWS_SQL = """SELECT code, trading_date, open, close, low, high, volume, count(*) AS copies
+FROM daily_quotes GROUP BY ALL HAVING count(*) >= 2"""
+QUOTE_QUALITY_SUMMARY_SQL = f"""SELECT count(*) AS total_rows,
+  count(*) FILTER (WHERE NOT {VALID_DATE}) AS bad_date_rows,
+  count(*) FILTER (WHERE open IS NULL OR close IS NULL OR low IS NULL OR high IS NULL) AS null_price_rows,
+  count(*) FILTER (WHERE open = 0) AS zero_open_rows,
+  count(*) FILTER (WHERE coalesce(low > open, false) OR coalesce(low > close, false) OR coalesce(low > high, false)
+                    OR coalesce(high < open, false) OR coalesce(high < close, false)) AS inverted_range_rows,
+  count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.code = q.code)) AS unlisted_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM daily_quotes)) AS repeated_rows
+FROM daily_quotes q"""
+
+MALFORMED_RECORD_LINES_SQL = f"""SELECT file_name, line_no, line FROM record_lines
+WHERE line IS NOT NULL AND trim(line, ' ') <> '' AND NOT {_is_object('line')}"""
+RECORD_TOP_GROWTH_SQL = f"WITH {FEED}," + _record_growth("feed")
+RECORD_SECTOR_YEARLY_GROWTH_SQL = f"WITH {FEED}," + _record_sector_growth("feed")
+DECODE_MESSAGES_SQL = f"WITH {MESSAGES}\nSELECT * FROM decoded"
+MALFORMED_MESSAGES_SQL = f"""SELECT partition, "offset",
+  CASE WHEN value IS NULL THEN 'null_value' ELSE 'not_json_object' END AS reason,
+  decode(key) AS key, decode(value) AS value
+FROM quote_messages WHERE value IS NULL OR NOT {_is_object('decode(value)')}"""
+MESSAGE_TOP_GROWTH_SQL = f"WITH {MESSAGES}," + _record_growth("decoded")
+MESSAGE_SECTOR_YEARLY_GROWTH_SQL = f"WITH {MESSAGES}," + _record_sector_growth("decoded")
+
+REFERENCE_SQL: dict[str, str] = {
+    "monthly_price_averages": MONTHLY_PRICE_AVERAGES_SQL,
+    "monthly_stock_data": MONTHLY_STOCK_DATA_SQL,
+    "london_monthly_records": LONDON_MONTHLY_RECORDS_SQL,
+    "december_records": DECEMBER_RECORDS_SQL,
+    "closing_above_opening": CLOSING_ABOVE_OPENING_SQL,
+    "company_attributes": COMPANY_ATTRIBUTES_SQL,
+    "company_period_bounds": COMPANY_PERIOD_BOUNDS_SQL,
+    "boundary_period_records": BOUNDARY_PERIOD_RECORDS_SQL,
+    "company_growth": COMPANY_GROWTH_SQL,
+    "company_growth_chronological": COMPANY_GROWTH_CHRONOLOGICAL_SQL,
+    "top_growth_companies": TOP_GROWTH_COMPANIES_SQL,
+    "top_growth_companies_chronological": TOP_GROWTH_COMPANIES_CHRONOLOGICAL_SQL,
+    "positive_growth_companies": POSITIVE_GROWTH_COMPANIES_SQL,
+    "growth_dropped_by_bounds": GROWTH_DROPPED_BY_BOUNDS_SQL,
+    "sector_month_average": SECTOR_MONTH_AVERAGE_SQL,
+    "sector_yearly_growth": SECTOR_YEARLY_GROWTH_SQL,
+    "sector_growth_extremes": SECTOR_GROWTH_EXTREMES_SQL,
+    "sector_worst_year": SECTOR_WORST_YEAR_SQL,
+    "sector_best_year": SECTOR_BEST_YEAR_SQL,
+    "sector_growth_ranked": SECTOR_GROWTH_RANKED_SQL,
+    "count_listings": COUNT_LISTINGS_SQL,
+    "dedupe_listings_by_name": DEDUPE_LISTINGS_BY_NAME_SQL,
+    "distinct_listing_rows": DISTINCT_LISTING_ROWS_SQL,
+    "has_duplicate_listings": HAS_DUPLICATE_LISTINGS_SQL,
+    "listing_surplus_rows": LISTING_SURPLUS_ROWS_SQL,
+    "duplicate_companies": DUPLICATE_COMPANIES_SQL,
+    "orphan_quotes": ORPHAN_QUOTES_SQL,
+    "listings_without_quotes": LISTINGS_WITHOUT_QUOTES_SQL,
+    "unparseable_quote_dates": UNPARSEABLE_QUOTE_DATES_SQL,
+    "repeated_quote_rows": REPEATED_QUOTE_ROWS_SQL,
+    "quote_quality_summary": QUOTE_QUALITY_SUMMARY_SQL,
+    "malformed_record_lines": MALFORMED_RECORD_LINES_SQL,
+    "record_top_growth": RECORD_TOP_GROWTH_SQL,
+    "record_sector_yearly_growth": RECORD_SECTOR_YEARLY_GROWTH_SQL,
+    "decode_messages": DECODE_MESSAGES_SQL,
+    "malformed_messages": MALFORMED_MESSAGES_SQL,
+    "message_top_growth": MESSAGE_TOP_GROWTH_SQL,
+    "message_sector_yearly_growth": MESSAGE_SECTOR_YEARLY_GROWTH_SQL,
+    "message_round_trip": MONTHLY_STOCK_DATA_SQL,
+}
