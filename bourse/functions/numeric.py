@@ -44,18 +44,51 @@ def ratio_half_up(num: Column, den: Column, places: int = OUTPUT_PLACES) -> Colu
     return (signed / unit).cast(DecimalType(38, places))
 
 
+# Below this magnitude a double with at most six decimals splits exactly into
+# a whole part and a fraction in millionths using double arithmetic alone.
+_FAST_LIMIT = 1e9
+
+
+def _unit_parts(x: Column, places: int) -> tuple[Column, Column]:
+    """``x`` as whole units and a fraction in ``10**-places`` units, both longs.
+
+    ``whole * 10**places + fraction`` equals ``x`` taken as a decimal with
+    ``places`` fraction digits.  Small values use double arithmetic, which is
+    exact there and keeps the per-row work in long and double registers;
+    larger ones go through a decimal cast.
+    """
+    scale = 10**places
+    fast_whole = F.floor(x)
+    fast_fraction = F.floor((x - fast_whole) * float(scale) + 0.5)
+    d = exact(x, places)
+    slow_whole = F.floor(d)
+    slow_fraction = ((d - slow_whole) * scale).cast("long")
+    small = F.abs(x) < _FAST_LIMIT
+    whole = F.when(small, fast_whole).otherwise(slow_whole.cast("long"))
+    fraction = F.when(small, fast_fraction).otherwise(slow_fraction)
+    return whole, fraction
+
+
 def mean_half_up(
     col: Column | str, places: int = OUTPUT_PLACES, input_places: int = INPUT_PLACES
 ) -> Column:
     """Aggregate: exact mean of the non-NULL values, rounded once.
 
-    Partial sums and counts combine map-side, so a hot key costs no more than
-    any other key.
+    Values are taken as decimals with ``input_places`` fraction digits.  With
+    six places or fewer the running sums are two longs (whole units and
+    fractions), which aggregate as fast as a double sum; partial sums and
+    counts combine map-side, so a hot key costs no more than any other key.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return ratio_half_up(
-        F.sum(exact(c, input_places)), F.count(c).cast(DecimalType(20, 0)), places
-    )
+    count = F.count(c).cast(DecimalType(38, 0))
+    if input_places <= INPUT_PLACES:
+        scale = 10**input_places
+        whole, fraction = _unit_parts(c, input_places)
+        total = F.sum(whole).cast(DecimalType(38, 0)) * scale + F.sum(fraction).cast(
+            DecimalType(38, 0)
+        )
+        return ratio_half_up(total, count * scale, places)
+    return ratio_half_up(F.sum(exact(c, input_places)), count, places)
 
 
 def percent_change(start: Column, end: Column, places: int = OUTPUT_PLACES) -> Column:
