@@ -69,6 +69,27 @@ def _unit_parts(x: Column, places: int) -> tuple[Column, Column]:
     return whole, fraction
 
 
+def mean_parts(col: Column | str, input_places: int = INPUT_PLACES) -> list[Column]:
+    """Partial aggregates of an exact mean: whole-unit sum, fraction sum, count.
+
+    Keeping them apart lets a streaming aggregation hold the same state the
+    batch job computes and apply :func:`mean_from_parts` on output.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    whole, fraction = _unit_parts(c, input_places)
+    return [F.sum(whole), F.sum(fraction), F.count(c)]
+
+
+def mean_from_parts(
+    whole: Column, fraction: Column, count: Column,
+    places: int = OUTPUT_PLACES, input_places: int = INPUT_PLACES,
+) -> Column:
+    """The rounded mean from :func:`mean_parts` (NULL when the count is 0)."""
+    scale = 10**input_places
+    total = whole.cast(DecimalType(38, 0)) * scale + fraction.cast(DecimalType(38, 0))
+    return ratio_half_up(total, count.cast(DecimalType(38, 0)) * scale, places)
+
+
 def mean_half_up(
     col: Column | str, places: int = OUTPUT_PLACES, input_places: int = INPUT_PLACES
 ) -> Column:
@@ -80,14 +101,9 @@ def mean_half_up(
     counts combine map-side, so a hot key costs no more than any other key.
     """
     c = F.col(col) if isinstance(col, str) else col
-    count = F.count(c).cast(DecimalType(38, 0))
     if input_places <= INPUT_PLACES:
-        scale = 10**input_places
-        whole, fraction = _unit_parts(c, input_places)
-        total = F.sum(whole).cast(DecimalType(38, 0)) * scale + F.sum(fraction).cast(
-            DecimalType(38, 0)
-        )
-        return ratio_half_up(total, count * scale, places)
+        return mean_from_parts(*mean_parts(c, input_places), places, input_places)
+    count = F.count(c).cast(DecimalType(38, 0))
     return ratio_half_up(F.sum(exact(c, input_places)), count, places)
 
 

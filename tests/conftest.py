@@ -1,5 +1,6 @@
 """Shared fixtures: one local Spark session and the test-data folders."""
 
+import datetime
 import math
 import os
 import tempfile
@@ -50,6 +51,8 @@ def normalize(value):
         return round(value, 9)
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return value
 
 
