@@ -143,3 +143,14 @@ def test_report_scans_prices_once(spark, scratch):
     assert plan.count("FileScan parquet") == 1
     growth_plan = spark.read.parquet(path).select("code", "open").where(F.col("code") == "AAA")
     assert "PushedFilters: [IsNotNull(code), EqualTo(code,AAA)]" in _plan(growth_plan)
+
+
+def test_sql_over_views_matches_dataframe(spark):
+    from bourse.plans.sql import sql_over_views
+
+    records = monthly.monthly_stock_data(listings_df(spark), quotes_df(spark))
+    got = sql_over_views(
+        spark, {"stock_data": records},
+        "SELECT company_code, count(*) AS n FROM stock_data WHERE headquarters = 'London' GROUP BY company_code",
+    ).collect()
+    assert [(r.company_code, r.n) for r in got] == [("AAA", 5)]
