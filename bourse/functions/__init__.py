@@ -9,7 +9,8 @@ from bourse.functions.numeric import (
     to_double,
 )
 from bourse.functions.records import (
-    decode_record,
+    decode_records,
+    decode_with_schema,
     encode_record,
     is_json_object,
     parse_json_text,
@@ -17,7 +18,8 @@ from bourse.functions.records import (
 from bourse.functions.text import first_location, headquarters_city
 
 __all__ = [
-    "decode_record",
+    "decode_records",
+    "decode_with_schema",
     "encode_record",
     "exact",
     "first_location",

@@ -2,20 +2,27 @@
 
 A record is one JSON object per line (or per message value).  Decoding goes
 through Spark's VARIANT type so that each field is checked against its JSON
-type: an integer field needs an integral JSON number, a double field any JSON
-number and a text field a JSON string.  A missing key, a JSON null or a value
-of the wrong type nulls that field alone; text that is not exactly one JSON
-object nulls the whole record.  ``from_json`` alone would turn a number into
-text for a string field, which is why the type is checked here.
+type: an integer field needs a JSON integer, a double field any JSON number
+and a text field a JSON string.  A missing key, a JSON null or a value of the
+wrong type nulls that field alone; text that is not exactly one JSON object
+nulls the whole record.  ``from_json`` alone would turn a number into text
+for a string field, which is why the type is checked here.
+
+The text is parsed once per row into a VARIANT column in its own projection;
+Catalyst does not inline an expression that is referenced many times, so the
+fields are then read from the parsed value instead of re-parsing the text
+for each field.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 from bourse.schemas import MONTHLY_COLUMNS, RECORD_SCHEMA, WIRE_NAME
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+DOC = "_doc"
+IS_OBJECT = "_is_object"
 
 
 def parse_json_text(text: Column) -> Column:
@@ -28,14 +35,21 @@ def is_json_object(parsed: Column) -> Column:
     return F.schema_of_variant(parsed).startswith("OBJECT<")
 
 
+def with_json_doc(df: DataFrame, text: Column) -> DataFrame:
+    """Add the parsed text (``_doc``) and whether it is one JSON object (``_is_object``)."""
+    parsed = df.select("*", parse_json_text(text).alias(DOC))
+    return parsed.select(
+        "*", F.coalesce(is_json_object(F.col(DOC)), F.lit(False)).alias(IS_OBJECT)
+    )
+
+
 def _json_path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def typed_field(parsed: Column, name: str, data_type) -> Column:
-    """One field of a JSON object, NULL unless its JSON type fits ``data_type``."""
-    path = _json_path(name)
-    raw = F.variant_get(parsed, path, "variant")
+def typed_field(doc: Column, name: str, data_type) -> Column:
+    """One field of a parsed JSON object, NULL unless its JSON type fits ``data_type``."""
+    raw = F.variant_get(doc, _json_path(name), "variant")
     kind = F.schema_of_variant(raw)
     if isinstance(data_type, StringType):
         ok = kind == "STRING"
@@ -45,42 +59,56 @@ def typed_field(parsed: Column, name: str, data_type) -> Column:
         ok = kind.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL(")
     else:
         raise TypeError(f"unsupported record field type {data_type}")
-    return F.when(ok, F.try_variant_get(parsed, path, data_type.simpleString()))
+    return F.when(ok, F.try_variant_get(raw, "$", data_type.simpleString()))
 
 
-def decode_fields(text: Column, schema: StructType = RECORD_SCHEMA) -> list[Column]:
-    """Typed columns for every field of ``schema``, named as in the schema."""
-    parsed = parse_json_text(text)
-    obj = F.coalesce(is_json_object(parsed), F.lit(False))
-    return [
-        F.when(obj, typed_field(parsed, f.name, f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
+def schema_fields(schema: StructType = RECORD_SCHEMA) -> list[Column]:
+    """Columns for every field of ``schema`` read from ``_doc``, named as in the schema."""
+    obj, doc = F.col(IS_OBJECT), F.col(DOC)
+    return [F.when(obj, typed_field(doc, f.name, f.dataType)).alias(f.name) for f in schema.fields]
 
 
-def decode_record(text: Column) -> list[Column]:
-    """The twelve monthly-record columns, batch spelling.
+def record_fields() -> list[Column]:
+    """The twelve monthly-record columns read from ``_doc``, batch spelling.
 
     ``company_name`` is the first JSON string among the wire spelling
     ``comapany_name`` and ``company_name``.
     """
-    parsed = parse_json_text(text)
-    obj = F.coalesce(is_json_object(parsed), F.lit(False))
+    obj, doc = F.col(IS_OBJECT), F.col(DOC)
     cols = []
     for f in RECORD_SCHEMA.fields:
         if f.name == WIRE_NAME:
             value = F.coalesce(
-                typed_field(parsed, WIRE_NAME, StringType()),
-                typed_field(parsed, "company_name", StringType()),
+                typed_field(doc, WIRE_NAME, StringType()),
+                typed_field(doc, "company_name", StringType()),
             )
             name = "company_name"
         else:
-            value = typed_field(parsed, f.name, f.dataType)
+            value = typed_field(doc, f.name, f.dataType)
             name = f.name
         cols.append(F.when(obj, value).alias(name))
     return cols
 
 
+def decode_records(df: DataFrame, text: Column, keep: list[str] | None = None,
+                   objects_only: bool = False) -> DataFrame:
+    """``keep`` columns plus the twelve record columns decoded from ``text``.
+
+    With ``objects_only`` rows whose text is not one JSON object are dropped;
+    otherwise they give all-NULL records.
+    """
+    parsed = with_json_doc(df, text)
+    if objects_only:
+        parsed = parsed.where(F.col(IS_OBJECT))
+    return parsed.select(*(keep or []), *record_fields())
+
+
+def decode_with_schema(df: DataFrame, text: Column, schema: StructType,
+                       keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns plus every field of ``schema`` decoded from ``text``."""
+    return with_json_doc(df, text).select(*(keep or []), *schema_fields(schema))
+
+
 def encode_record(name_column: str = "company_name") -> Column:
     """One JSON object per row with the wire field names, NULL fields left out.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.functions.records import decode_record, encode_record, is_json_object, parse_json_text
+from bourse.functions.records import IS_OBJECT, decode_records, encode_record, with_json_doc
 from bourse.schemas import MONTHLY_COLUMNS
 
 RECORD_FIELDS = MONTHLY_COLUMNS
@@ -21,16 +21,16 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     NULL fields; the name is taken from either spelling.
     """
     keep = ["partition", "offset"] if keep is None else keep
-    return messages.select(
-        *keep,
-        message_text("key").alias("key"),
-        *decode_record(message_text("value")),
+    with_key = messages.withColumn("_key", message_text("key"))
+    decoded = decode_records(with_key, message_text("value"), keep + ["_key"])
+    return decoded.withColumnRenamed("_key", "key").select(
+        *keep, "key", *[c for c in decoded.columns if c not in keep and c != "_key"]
     )
 
 
 def decode_message_records(messages: DataFrame) -> DataFrame:
     """Only the twelve record fields of each message."""
-    return messages.select(*decode_record(message_text("value")))
+    return decode_records(messages, message_text("value"))
 
 
 def encode_messages(records: DataFrame, key: str = "company_code") -> DataFrame:
@@ -49,11 +49,11 @@ def message_round_trip(records: DataFrame) -> DataFrame:
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is missing or not exactly one JSON object, with a reason."""
     text = message_text("value")
-    obj = F.coalesce(is_json_object(parse_json_text(text)), F.lit(False))
+    obj = F.col(IS_OBJECT)
     reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(
         ~obj, F.lit("not_json_object")
     )
-    return messages.select(
+    return with_json_doc(messages, text).select(
         "partition",
         "offset",
         reason.alias("reason"),
@@ -84,8 +84,8 @@ def latest_records(versions: DataFrame) -> DataFrame:
 
 def message_versions(messages: DataFrame) -> DataFrame:
     """Decoded records with a key and their message position, ready to merge."""
-    decoded = messages.select(
-        "timestamp", "partition", "offset", *decode_record(message_text("value"))
+    decoded = decode_records(
+        messages, message_text("value"), ["timestamp", "partition", "offset"]
     )
     return decoded.where(
         F.col("company_code").isNotNull()

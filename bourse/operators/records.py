@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.numeric import exact, percent_change, to_double
-from bourse.functions.records import decode_record, is_json_object, parse_json_text
+from bourse.functions.records import IS_OBJECT, decode_records, with_json_doc
 from bourse.operators.growth import (
     LISTING_KEYS,
     company_period_bounds,
@@ -36,15 +36,14 @@ def decode_lines(lines: DataFrame, text: str = "line", keep: list[str] | None =
 
     Lines that are blank or not one JSON object are dropped.
     """
-    keep = keep or []
-    obj = F.coalesce(is_json_object(parse_json_text(F.col(text))), F.lit(False))
-    return lines.where(obj).select(*keep, *decode_record(F.col(text)))
+    return decode_records(lines, F.col(text), keep, objects_only=True)
 
 
 def malformed_record_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not exactly one JSON object."""
-    obj = F.coalesce(is_json_object(parse_json_text(F.col("line"))), F.lit(False))
-    return lines.where(F.col("line").isNotNull() & ~is_blank(F.col("line")) & ~obj).select(
+    parsed = with_json_doc(lines, F.col("line"))
+    obj = F.col(IS_OBJECT)
+    return parsed.where(F.col("line").isNotNull() & ~is_blank(F.col("line")) & ~obj).select(
         "file_name", "line_no", "line"
     )
 
