@@ -6,8 +6,8 @@ own, and the end period (largest year, largest month); a listing whose start
 or end period has no row has no growth.  With *chronological* bounds they are
 the first and last traded months.
 
-Both modes read the same aggregates: the lexicographic first and last dated
-rows.  The independent start period exists exactly when the first dated row
+Both modes read the same aggregates: the first and last dated rows in
+(year, month) order.  The independent start period exists exactly when the first dated row
 sits at (smallest year, smallest month), and likewise for the end, so no join
 back to the monthly rows is needed.
 """
@@ -40,11 +40,15 @@ def company_period_bounds(records: DataFrame) -> DataFrame:
 def listing_periods(records: DataFrame) -> DataFrame:
     """One aggregation per named listing with bounds and boundary prices.
 
-    Rows of one listing and period are copies, so the opening carried by the
-    first dated row is the opening of every row at that period.
+    Periods are compared as ``year * 12 + month``; ``min_by``/``max_by`` over
+    that integer pick the opening of the first dated row and the closing of
+    the last, and keep the aggregation hash-based with fixed-width buffers.
+    Rows of one listing and period are copies, so any row of a period carries
+    that period's prices.
     """
-    dated = _dated()
-    period = [F.col("trading_year"), F.col("trading_month")]
+    period = F.when(_dated(), F.col("trading_year") * 12 + F.col("trading_month"))
+    first = F.min(period)
+    last = F.max(period)
     return (
         records.where(F.col("company_name").isNotNull())
         .groupBy(*LISTING_KEYS)
@@ -53,8 +57,10 @@ def listing_periods(records: DataFrame) -> DataFrame:
             F.max("trading_year").alias("max_year"),
             F.min("trading_month").alias("min_month"),
             F.max("trading_month").alias("max_month"),
-            F.min(F.when(dated, F.struct(*period, F.col("opening")))).alias("first"),
-            F.max(F.when(dated, F.struct(*period, F.col("closing")))).alias("last"),
+            first.alias("_first"),
+            last.alias("_last"),
+            F.min_by("opening", period).alias("first_opening"),
+            F.max_by("closing", period).alias("last_closing"),
         )
         .select(
             *LISTING_KEYS,
@@ -62,12 +68,12 @@ def listing_periods(records: DataFrame) -> DataFrame:
             "max_year",
             "min_month",
             "max_month",
-            F.col("first.trading_year").alias("first_year"),
-            F.col("first.trading_month").alias("first_month"),
-            F.col("last.trading_year").alias("last_year"),
-            F.col("last.trading_month").alias("last_month"),
-            F.col("first.opening").alias("first_opening"),
-            F.col("last.closing").alias("last_closing"),
+            _period_year(F.col("_first")).alias("first_year"),
+            _period_month(F.col("_first")).alias("first_month"),
+            _period_year(F.col("_last")).alias("last_year"),
+            _period_month(F.col("_last")).alias("last_month"),
+            "first_opening",
+            "last_closing",
         )
         .withColumn(
             "has_bounded_start",
@@ -88,6 +94,14 @@ def listing_periods(records: DataFrame) -> DataFrame:
     )
 
 
+def _period_year(period: Column) -> Column:
+    return F.floor((period - 1) / 12).cast("int")
+
+
+def _period_month(period: Column) -> Column:
+    return (F.pmod(period - 1, F.lit(12)) + 1).cast("int")
+
+
 def _growth_columns(periods: DataFrame) -> DataFrame:
     return periods.select(
         *LISTING_KEYS,
