@@ -48,27 +48,59 @@ def malformed_record_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(side: DataFrame, value: str, k: int, classes: list[tuple[Column, bool]]) -> DataFrame:
-    """Rows of ``side`` among the ``k`` extreme ``value`` of each class, per listing.
+# Buckets for the first level of the per-listing top-k.
+TOP_K_BUCKETS = 16
 
-    ``classes`` holds (condition, ascending) pairs; a row is kept if it ranks
-    within ``k`` in any class it belongs to.  Ranks are by row, so repeated
-    values keep their multiplicity.
+
+def _keep_first(df: DataFrame, partition: list, value: str, ascending: bool, k: int) -> DataFrame:
+    """Rows of (value, copies) whose first copy ranks within ``k`` per partition.
+
+    Ranking is by value with multiplicity: a value survives while fewer than
+    ``k`` copies precede it, and keeps at most ``k`` minus that many copies.
+    """
+    order = F.col(value).asc() if ascending else F.col(value).desc()
+    w = Window.partitionBy(*partition).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    before = F.coalesce(F.sum("copies").over(w), F.lit(0))
+    return (
+        df.withColumn("_before", before)
+        .where(F.col("_before") < k)
+        .withColumn("copies", F.least(F.col("copies"), F.lit(k) - F.col("_before")))
+        .drop("_before")
+    )
+
+
+def _extremes(side: DataFrame, value: str, k: int, classes: list[tuple[Column, bool]]) -> DataFrame:
+    """Distinct values of ``side`` with copy counts, limited to the ``k`` extreme
+    values (by multiplicity) of each class, per listing.
+
+    Identical values are first counted by an aggregation (partial aggregation
+    absorbs resends).  Each class is then ranked in two levels: within
+    ``TOP_K_BUCKETS`` hash buckets of the values, then across the at most
+    ``k`` survivors of each bucket, so no task sorts more than a bucket of one
+    listing's values.
     """
-    keep = F.lit(False)
-    cols = []
-    for i, (cond, ascending) in enumerate(classes):
-        order = F.col(value).asc() if ascending else F.col(value).desc()
-        w = Window.partitionBy(*LISTING_KEYS, cond.alias(f"_c{i}")).orderBy(order)
-        name = f"_r{i}"
-        cols.append(F.row_number().over(w).alias(name))
-        keep = keep | (cond & (F.col(name) <= k))
-    return side.select("*", *cols).where(keep).select(*LISTING_KEYS, value)
+    counted = side.groupBy(*LISTING_KEYS, value).agg(F.count(F.lit(1)).alias("copies"))
+    picked = None
+    for cond, ascending in classes:
+        members = counted.where(cond)
+        bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(TOP_K_BUCKETS)).alias("_bucket")
+        local = _keep_first(
+            members.withColumn("_bucket", bucket), [*LISTING_KEYS, "_bucket"], value, ascending, k
+        ).drop("_bucket")
+        top = _keep_first(local, LISTING_KEYS, value, ascending, k)
+        picked = top if picked is None else picked.unionByName(top)
+    # A value in several classes keeps the largest number of copies it earned.
+    return picked.groupBy(*LISTING_KEYS, value).agg(F.max("copies").alias("copies"))
 
 
 def record_growth_candidates(records: DataFrame, k: int) -> DataFrame:
     """Start/end record pairs per named listing that can reach the top ``k``.
 
+    One row per such pair of records (identical pairs repeated, at most ``k``
+    times).
+
     Bounds are independent (smallest year and, separately, smallest month).
     """
     named = records.where(F.col("company_name").isNotNull())
@@ -109,19 +141,25 @@ def record_growth_candidates(records: DataFrame, k: int) -> DataFrame:
     ]
     c = F.col("closing")
     end_classes = [(c.isNotNull(), True), (c.isNotNull(), False), (c.isNull(), True)]
-    s = _ranked(starts, "opening", k, start_classes)
-    e = _ranked(ends, "closing", k, end_classes)
+    s = _extremes(starts, "opening", k, start_classes).withColumnRenamed("copies", "_s")
+    e = _extremes(ends, "closing", k, end_classes).withColumnRenamed("copies", "_e")
     sa, ea = s.alias("s"), e.alias("e")
-    on = [F.col(f"s.{k}").eqNullSafe(F.col(f"e.{k}")) for k in LISTING_KEYS]
+    on = [F.col(f"s.{key}").eqNullSafe(F.col(f"e.{key}")) for key in LISTING_KEYS]
     pairs = sa.join(ea, on, "inner").select(
-        *[F.col(f"s.{k}").alias(k) for k in LISTING_KEYS], "opening", "closing"
+        *[F.col(f"s.{key}").alias(key) for key in LISTING_KEYS],
+        "opening",
+        "closing",
+        F.least(F.col("_s") * F.col("_e"), F.lit(k)).alias("_copies"),
     )
+    # Each distinct pair stands for its number of row pairs, at most k of which
+    # can be in a top k.
     return pairs.select(
         *LISTING_KEYS,
         to_double(
             percent_change(exact("opening", FEED_PLACES), exact("closing", FEED_PLACES))
         ).alias("growth_percent"),
-    )
+        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def record_top_growth(records: DataFrame, n: int = 10) -> DataFrame:
