@@ -72,27 +72,40 @@ def _keep_first(df: DataFrame, partition: list, value: str, ascending: bool, k:
 
 
 def _extremes(side: DataFrame, value: str, k: int, classes: list[tuple[Column, bool]]) -> DataFrame:
-    """Distinct values of ``side`` with copy counts, limited to the ``k`` extreme
+    """Distinct values with copy counts (``side``), limited to the ``k`` extreme
     values (by multiplicity) of each class, per listing.
 
-    Identical values are first counted by an aggregation (partial aggregation
-    absorbs resends).  Each class is then ranked in two levels: within
-    ``TOP_K_BUCKETS`` hash buckets of the values, then across the at most
-    ``k`` survivors of each bucket, so no task sorts more than a bucket of one
-    listing's values.
+    Each value is tagged with every class it belongs
+    to and a sort key (the value, negated for descending classes), and all
+    classes are ranked together in two levels: within ``TOP_K_BUCKETS`` hash
+    buckets of the values, then across the at most ``k`` survivors of each
+    bucket, so no task sorts more than a bucket of one listing's values.
     """
-    counted = side.groupBy(*LISTING_KEYS, value).agg(F.count(F.lit(1)).alias("copies"))
-    picked = None
-    for cond, ascending in classes:
-        members = counted.where(cond)
-        bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(TOP_K_BUCKETS)).alias("_bucket")
-        local = _keep_first(
-            members.withColumn("_bucket", bucket), [*LISTING_KEYS, "_bucket"], value, ascending, k
-        ).drop("_bucket")
-        top = _keep_first(local, LISTING_KEYS, value, ascending, k)
-        picked = top if picked is None else picked.unionByName(top)
+    counted = side
+    v = F.col(value)
+    memberships = F.filter(
+        F.array(
+            *[
+                F.when(cond, F.struct(F.lit(i).alias("cls"), (v if asc else -v).alias("key")))
+                for i, (cond, asc) in enumerate(classes)
+            ]
+        ),
+        lambda m: m.isNotNull(),
+    )
+    tagged = counted.select(
+        *LISTING_KEYS, value, "copies", F.explode(memberships).alias("_m")
+    ).select(
+        *LISTING_KEYS,
+        value,
+        "copies",
+        F.col("_m.cls").alias("_cls"),
+        F.col("_m.key").alias("_key"),
+        F.pmod(F.xxhash64(v), F.lit(TOP_K_BUCKETS)).alias("_bucket"),
+    )
+    local = _keep_first(tagged, [*LISTING_KEYS, "_cls", "_bucket"], "_key", True, k)
+    top = _keep_first(local, [*LISTING_KEYS, "_cls"], "_key", True, k)
     # A value in several classes keeps the largest number of copies it earned.
-    return picked.groupBy(*LISTING_KEYS, value).agg(F.max("copies").alias("copies"))
+    return top.groupBy(*LISTING_KEYS, value).agg(F.max("copies").alias("copies"))
 
 
 def record_growth_candidates(records: DataFrame, k: int) -> DataFrame:
@@ -104,31 +117,48 @@ def record_growth_candidates(records: DataFrame, k: int) -> DataFrame:
     Bounds are independent (smallest year and, separately, smallest month).
     """
     named = records.where(F.col("company_name").isNotNull())
-    # Bounds aggregate partially per listing and join back, so a listing with
-    # a large share of the records is never gathered into one window task;
-    # adaptive execution splits its join partition if it is skewed.
-    bounds = company_period_bounds(named).alias("b")
-    r = named.alias("r")
-    on = [F.col(f"r.{k}").eqNullSafe(F.col(f"b.{k}")) for k in LISTING_KEYS]
+    # Records are counted per listing, period and price pair first: resends
+    # collapse map-side, and the bounds and the start/end rows below both read
+    # this one aggregate, so the records are decoded and shuffled once.
+    period = [*LISTING_KEYS, "trading_year", "trading_month"]
+    counted = named.groupBy(*period, "opening", "closing").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    bounds = company_period_bounds(counted).alias("b")
+    r = counted.alias("r")
+    on = [F.col(f"r.{key}").eqNullSafe(F.col(f"b.{key}")) for key in LISTING_KEYS]
     bounded = r.join(bounds, on, "inner").select(
-        *[F.col(f"r.{k}").alias(k) for k in LISTING_KEYS],
+        *[F.col(f"r.{key}").alias(key) for key in LISTING_KEYS],
         F.col("r.trading_year").alias("trading_year"),
         F.col("r.trading_month").alias("trading_month"),
         F.col("r.opening").alias("opening"),
         F.col("r.closing").alias("closing"),
+        F.col("r.copies").alias("copies"),
         F.col("b.min_year").alias("_min_year"),
         F.col("b.max_year").alias("_max_year"),
         F.col("b.min_month").alias("_min_month"),
         F.col("b.max_month").alias("_max_month"),
     )
-    starts = bounded.where(
-        (F.col("trading_year") == F.col("_min_year"))
-        & (F.col("trading_month") == F.col("_min_month"))
-    ).select(*LISTING_KEYS, F.col("opening"))
-    ends = bounded.where(
-        (F.col("trading_year") == F.col("_max_year"))
-        & (F.col("trading_month") == F.col("_max_month"))
-    ).select(*LISTING_KEYS, F.col("closing"))
+    # Null-safe comparisons, with the bounds' non-NULL test kept on the bounds
+    # side: an ordinary equality would let the optimizer infer NOT NULL
+    # filters and push them into only this branch of the shared aggregate,
+    # which would stop the two branches from reusing one shuffle.
+    at_start = (
+        F.col("_min_year").isNotNull()
+        & F.col("_min_month").isNotNull()
+        & F.col("trading_year").eqNullSafe(F.col("_min_year"))
+        & F.col("trading_month").eqNullSafe(F.col("_min_month"))
+    )
+    at_end = (
+        F.col("_max_year").isNotNull()
+        & F.col("_max_month").isNotNull()
+        & F.col("trading_year").eqNullSafe(F.col("_max_year"))
+        & F.col("trading_month").eqNullSafe(F.col("_max_month"))
+    )
+    starts = (
+        bounded.where(at_start).groupBy(*LISTING_KEYS, "opening").agg(F.sum("copies").alias("copies"))
+    )
+    ends = bounded.where(at_end).groupBy(*LISTING_KEYS, "closing").agg(F.sum("copies").alias("copies"))
 
     o = F.col("opening")
     start_classes = [

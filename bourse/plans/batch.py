@@ -8,6 +8,7 @@ Parquet) and returns a DataFrame; nothing is collected to the driver.
 from pyspark.sql import DataFrame, SparkSession
 
 from bourse.operators import approx, growth, messages, monthly, quality, records, sectors
+from bourse.plans.stages import materialize
 from bourse.sources.files import read_table
 
 
@@ -187,7 +188,9 @@ def malformed_record_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_top_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return records.record_top_growth(decoded_feed_records(spark, folder), 10)
+    # Growth reads the decoded records in several branches; decode them once.
+    decoded = materialize(decoded_feed_records(spark, folder), "feed-records")
+    return records.record_top_growth(decoded, 10)
 
 
 def record_sector_yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +206,7 @@ def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_top_growth(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = messages.decode_message_records(message_log(spark, folder))
+    decoded = materialize(messages.decode_message_records(message_log(spark, folder)), "messages")
     return records.record_top_growth(decoded, 10)
 
 

@@ -1,15 +1,16 @@
 """The packaged batch job: listing and price files in, three report tables out.
 
-The monthly records feed all three reports.  They are checkpointed once
-(to ``spark.checkpoint.dir``), so the price file is scanned and aggregated
-once per run instead of once per report, and the saved tables do not
-re-run that work.
+The monthly records feed all three reports.  They are materialized once
+(under ``spark.checkpoint.dir``), so the price file is scanned and
+aggregated once per run instead of once per report, and the saved tables do
+not re-run that work.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators import growth, monthly, sectors
+from bourse.plans.stages import materialize
 from bourse.schemas import REPORT_SCHEMA
 from bourse.sources.files import read_listings_csv, read_quotes_csv
 from bourse.sources.sinks import (
@@ -81,7 +82,7 @@ def batch_growth_report(
     }
     listings = read_listings_csv(spark, listings_path)
     quotes = read_quotes_csv(spark, quotes_path)
-    records = monthly.monthly_stock_data(listings, quotes).checkpoint(eager=True)
+    records = materialize(monthly.monthly_stock_data(listings, quotes), "monthly-records")
     ensure_database(spark, database)
     for name, report in growth_reports(records, n).items():
         write_table(report, database, tables[name], single_file=True)
@@ -100,7 +101,7 @@ def export_reports_csv(
 
     Returns the files read back with each report's schema, tagged by report.
     """
-    records = monthly.monthly_stock_data(listings, quotes).checkpoint(eager=True)
+    records = materialize(monthly.monthly_stock_data(listings, quotes), "monthly-records")
     reports = growth_reports(records, n)
     for name, report in reports.items():
         write_csv_export(report, folders[name])
@@ -127,7 +128,7 @@ def export_reports_jdbc(
     Connection details and credentials come from the caller.  Returns the
     three tables read back, tagged by report.
     """
-    records = monthly.monthly_stock_data(listings, quotes).checkpoint(eager=True)
+    records = materialize(monthly.monthly_stock_data(listings, quotes), "monthly-records")
     for name, report in growth_reports(records, n).items():
         write_jdbc(report, url, tables[name], properties)
     back = {name: read_jdbc(spark, url, tables[name], properties) for name in REPORT_NAMES}

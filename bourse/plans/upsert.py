@@ -4,8 +4,8 @@ Each merge unions the table's current rows with the incoming decoded
 messages and keeps, per (code, year, month), the record of the greatest
 (timestamp, partition, offset).  That rule is associative and idempotent,
 so merging the same messages again, or in any split and order, gives the
-same table.  The merged rows are checkpointed before the table's folder is
-overwritten, which removes the read of the old table from the lineage.
+same table.  The merged rows are materialized under ``spark.checkpoint.dir`` before
+the table's folder is overwritten, which removes the read of the old table from the lineage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from bourse.operators.messages import (
     merge_latest,
     message_versions,
 )
+from bourse.plans.stages import materialize
 from bourse.schemas import MONTHLY_COLUMNS
 
 RESULT_COLUMNS = UPSERT_KEYS + [c for c in MONTHLY_COLUMNS if c not in UPSERT_KEYS]
@@ -35,7 +36,7 @@ def merge_messages(spark: SparkSession, messages: DataFrame, path: str) -> None:
     current = read_latest_table(spark, path, with_position=True)
     merged = merge_latest(current, message_versions(messages))
     if current is not None:
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged, "latest-records")
     merged.select(*UPSERT_KEYS, *UPSERT_ORDER, *RESULT_COLUMNS[3:]).write.mode(
         "overwrite"
     ).parquet(path)

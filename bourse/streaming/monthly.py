@@ -10,8 +10,8 @@ replacing the rows of those months.
 
 The target is a Parquet folder partitioned by ``trading_year``; a merge
 rewrites only the years it touches (dynamic partition overwrite).  The
-merged rows are checkpointed to ``spark.checkpoint.dir`` first, which cuts
-the read of the target out of the lineage before the same folder is
+merged rows are materialized under ``spark.checkpoint.dir`` first, which
+cuts the read of the target out of the lineage before the same folder is
 overwritten.  A replayed batch recomputes the same rows, so merges are
 idempotent.
 """
@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from bourse.functions.numeric import mean_from_parts, mean_parts, to_double
 from bourse.operators.monthly import MONTHLY_KEYS, join_listings, with_trading_period
+from bourse.plans.stages import materialize
 from bourse.schemas import MONTHLY_COLUMNS, PRICE_COLUMNS
 from bourse.streaming.sinks import with_trigger
 
@@ -71,7 +72,7 @@ def merge_months(spark: SparkSession, updated: DataFrame, path: str) -> None:
         keys = updated.select(*TARGET_KEYS).distinct()
         on = [touched[k].eqNullSafe(keys[k]) for k in TARGET_KEYS]
         kept = touched.join(keys, on, "left_anti")
-        merged = kept.unionByName(updated).checkpoint(eager=True)
+        merged = materialize(kept.unionByName(updated), "monthly-merge")
     (
         merged.select(*MONTHLY_COLUMNS)
         .write.mode("overwrite")
