@@ -65,6 +65,7 @@ def test_top_growth_order_and_positions(records):
 
 
 def test_top_growth_ties_break_by_code(spark):
+    # Listings and prices made up for the test.
     listings = listings_df(spark, [("B1", "Same", "X; Y", "S", "I"), ("A1", "Other", "X; Y", "S", "I")])
     quotes = quotes_df(spark, [
         ("B1", "1/1/2020", 10.0, 10.0, 10.0, 10.0, 1.0), ("B1", "1/12/2020", 11.0, 11.0, 11.0, 11.0, 1.0),
@@ -107,6 +108,7 @@ def test_ranked_ties_share_rank(records):
 
 
 def test_duplicate_audit(spark):
+    # Listings made up for the test: a repeated row, a dual listing, two NULL names.
     listings = listings_df(spark, [
         ("AAA", "Alpha", "L; UK", "Tech", "Soft"),
         ("AAA", "Alpha", "L; UK", "Tech", "Soft"),
@@ -138,6 +140,7 @@ def test_unparseable_dates(spark):
 
 
 def test_quality_summary_counts(spark):
+    # Quotes made up for the test.
     quotes = quotes_df(spark, [
         ("AAA", "1/1/2020", 10.0, 10.0, 9.0, 11.0, 1.0),
         ("AAA", "1/1/2020", 10.0, 10.0, 9.0, 11.0, 1.0),

@@ -75,6 +75,7 @@ def test_message_decode_and_quarantine(spark):
 
 
 def test_round_trip_is_exact(spark):
+    # Records made up for the test.
     rows = [
         (2020, 1, "AAA", "Zürich \"quoted\" AG", "London", "Tech ", None, 0.1, 1 / 3, 1e-7, 123456789.12, 5e20),
         (None, None, "BBB", None, None, None, None, None, None, None, None, None),
@@ -143,6 +144,7 @@ def test_pruned_top_growth_equals_all_pairs(spark, seed):
 
 
 def test_record_sector_growth_counts_repeats(spark):
+    # Records made up for the test.
     rows = [
         (2020, 1, "A", "a", None, "S", None, 10.0, None, None, None, None),
         (2020, 1, "A", "a", None, "S", None, 10.0, None, None, None, None),
