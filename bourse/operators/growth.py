@@ -220,3 +220,31 @@ def boundary_period_records(records: DataFrame) -> DataFrame:
     )
     cols = [c for c in records.columns]
     return bounded.select(F.explode(edges).alias("edge"), *cols)
+
+
+def listing_monthly_returns(records: DataFrame) -> DataFrame:
+    """Month-over-month closing return per named listing.
+
+    For each traded month of a listing: its mean closing, the mean closing of
+    the listing's previous traded month, and the percent change between them
+    (rounded once; NULL for the first month or a NULL/zero previous closing).
+    Copies of a listing-month collapse first, so the window over each
+    listing holds at most one row per month.
+    """
+    months = (
+        records.where(F.col("company_name").isNotNull() & _dated())
+        .select(*LISTING_KEYS, "trading_year", "trading_month", "closing")
+        .distinct()
+    )
+    w = Window.partitionBy(*LISTING_KEYS).orderBy("trading_year", "trading_month")
+    with_previous = months.withColumn("previous_closing", F.lag("closing").over(w))
+    return with_previous.select(
+        *LISTING_KEYS,
+        "trading_year",
+        "trading_month",
+        "closing",
+        "previous_closing",
+        to_double(percent_change(exact("previous_closing"), exact("closing"))).alias(
+            "return_percent"
+        ),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from bourse.functions.numeric import INPUT_PLACES, mean_half_up, to_double
+from bourse.functions.numeric import INPUT_PLACES, mean_half_up, percent_change, to_double
 
 SECTOR_KEYS = ["sector", "trading_year"]
 
@@ -116,3 +116,23 @@ def single_partition_report(report: DataFrame, order) -> DataFrame:
     (top-k rows, one row per sector and year).
     """
     return report.repartition(1).sortWithinPartitions(*order)
+
+
+def sector_growth_percent(records: DataFrame, input_places: int = INPUT_PLACES) -> DataFrame:
+    """Per sector and year: the January-to-December change as a percentage.
+
+    The same rows as :func:`sector_yearly_growth`; the change is divided by
+    the January mean opening (both two-place means) and rounded once, NULL
+    when that mean is zero or NULL.
+    """
+    means = _month_means(records, input_places).where(
+        F.col("has_january") & F.col("has_december")
+    )
+    return means.select(
+        *SECTOR_KEYS,
+        to_double(F.col("jan_opening")).alias("jan_opening"),
+        to_double(F.col("dec_closing")).alias("dec_closing"),
+        to_double(percent_change(F.col("jan_opening"), F.col("dec_closing"))).alias(
+            "growth_percent"
+        ),
+    )

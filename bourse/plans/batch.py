@@ -94,6 +94,10 @@ def growth_dropped_by_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return growth.growth_dropped_by_bounds(monthly_records(spark, folder))
 
 
+def listing_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.listing_monthly_returns(monthly_records(spark, folder))
+
+
 def growth_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return approx.growth_percentiles_approx(monthly_records(spark, folder))
 
@@ -113,6 +117,10 @@ def sector_yearly_growth(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.sector_yearly_growth(monthly_records(spark, folder))
 
 
+def sector_growth_percent(spark: SparkSession, folder: str) -> DataFrame:
+    return sectors.sector_growth_percent(monthly_records(spark, folder))
+
+
 def sector_growth_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.sector_growth_extremes(sector_yearly_growth(spark, folder))
 

@@ -359,7 +359,29 @@ FROM quote_messages WHERE value IS NULL OR NOT {_is_object('decode(value)')}"""
 MESSAGE_TOP_GROWTH_SQL = f"WITH {MESSAGES}," + _record_growth("decoded")
 MESSAGE_SECTOR_YEARLY_GROWTH_SQL = f"WITH {MESSAGES}," + _record_sector_growth("decoded")
 
+SECTOR_GROWTH_PERCENT_SQL = f"""WITH {SECTOR_MEANS}
+SELECT jan.sector, jan.trading_year, jan_c::DOUBLE / 100 AS jan_opening, dec_c::DOUBLE / 100 AS dec_closing,
+       {_signed_half_up('(dec_c - jan_c) * 10000', 'jan_c')}::DOUBLE / 100 AS growth_percent
+FROM jan JOIN dec ON jan.sector = dec.sector AND jan.trading_year = dec.trading_year"""
+
+LISTING_MONTHLY_RETURNS_SQL = f"""WITH {MONTHLY},
+months AS (
+  SELECT DISTINCT company_code, company_name, trading_year, trading_month, close_c FROM monthly
+  WHERE company_name IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT NULL
+),
+lagged AS (
+  SELECT *, lag(close_c) OVER (PARTITION BY company_code, company_name
+                               ORDER BY trading_year, trading_month) AS prev_c
+  FROM months
+)
+SELECT company_code, company_name, trading_year, trading_month, close_c::DOUBLE / 100 AS closing,
+       prev_c::DOUBLE / 100 AS previous_closing,
+       {_signed_half_up('(close_c - prev_c) * 10000', 'prev_c')}::DOUBLE / 100 AS return_percent
+FROM lagged"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "sector_growth_percent": SECTOR_GROWTH_PERCENT_SQL,
+    "listing_monthly_returns": LISTING_MONTHLY_RETURNS_SQL,
     "monthly_price_averages": MONTHLY_PRICE_AVERAGES_SQL,
     "monthly_stock_data": MONTHLY_STOCK_DATA_SQL,
     "london_monthly_records": LONDON_MONTHLY_RECORDS_SQL,
