@@ -13,10 +13,12 @@ MONTHLY_KEYS = ["code", "trading_year", "trading_month"]
 
 def with_trading_period(quotes: DataFrame) -> DataFrame:
     """Add integer ``trading_year`` and ``trading_month``; NULL for a bad date."""
-    day = parse_trading_date("trading_date")
-    return quotes.withColumn("trading_year", F.year(day)).withColumn(
-        "trading_month", F.month(day)
-    )
+    # The date is parsed once into its own column; the optimizer keeps that
+    # projection because two expressions read it.
+    dated = quotes.withColumn("_day", parse_trading_date("trading_date"))
+    return dated.withColumn("trading_year", F.year("_day")).withColumn(
+        "trading_month", F.month("_day")
+    ).drop("_day")
 
 
 def monthly_price_averages(quotes: DataFrame) -> DataFrame:
