@@ -47,44 +47,69 @@ def _json_path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
+def _type_ok(kind: Column, data_type) -> Column:
+    if isinstance(data_type, StringType):
+        return kind == "STRING"
+    if isinstance(data_type, IntegerType):
+        return kind.isin(*_INTEGRAL)
+    if isinstance(data_type, DoubleType):
+        return kind.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL(")
+    raise TypeError(f"unsupported record field type {data_type}")
+
+
+def raw_field(doc: Column, name: str) -> Column:
+    """The VARIANT value of key ``name`` (NULL if missing)."""
+    return F.variant_get(doc, _json_path(name), "variant")
+
+
+def typed_value(raw: Column, data_type) -> Column:
+    """A raw field value, NULL unless its JSON type fits ``data_type``."""
+    return F.when(
+        _type_ok(F.schema_of_variant(raw), data_type),
+        F.try_variant_get(raw, "$", data_type.simpleString()),
+    )
+
+
 def typed_field(doc: Column, name: str, data_type) -> Column:
     """One field of a parsed JSON object, NULL unless its JSON type fits ``data_type``."""
-    raw = F.variant_get(doc, _json_path(name), "variant")
-    kind = F.schema_of_variant(raw)
-    if isinstance(data_type, StringType):
-        ok = kind == "STRING"
-    elif isinstance(data_type, IntegerType):
-        ok = kind.isin(*_INTEGRAL)
-    elif isinstance(data_type, DoubleType):
-        ok = kind.isin(*_INTEGRAL, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL(")
-    else:
-        raise TypeError(f"unsupported record field type {data_type}")
-    return F.when(ok, F.try_variant_get(raw, "$", data_type.simpleString()))
+    return typed_value(raw_field(doc, name), data_type)
+
+
+def with_raw_fields(df: DataFrame, names: list[str]) -> DataFrame:
+    """Add each key's raw VARIANT value as ``_raw_<name>``, extracted once per row."""
+    doc = F.col(DOC)
+    return df.select("*", *[raw_field(doc, n).alias(f"_raw_{n}") for n in names])
 
 
 def schema_fields(schema: StructType = RECORD_SCHEMA) -> list[Column]:
-    """Columns for every field of ``schema`` read from ``_doc``, named as in the schema."""
-    obj, doc = F.col(IS_OBJECT), F.col(DOC)
-    return [F.when(obj, typed_field(doc, f.name, f.dataType)).alias(f.name) for f in schema.fields]
+    """Columns for every field of ``schema`` read from ``_raw_*``, named as in the schema."""
+    obj = F.col(IS_OBJECT)
+    return [
+        F.when(obj, typed_value(F.col(f"_raw_{f.name}"), f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+
+
+RECORD_KEYS = RECORD_SCHEMA.fieldNames() + ["company_name"]
 
 
 def record_fields() -> list[Column]:
-    """The twelve monthly-record columns read from ``_doc``, batch spelling.
+    """The twelve monthly-record columns read from ``_raw_*``, batch spelling.
 
     ``company_name`` is the first JSON string among the wire spelling
     ``comapany_name`` and ``company_name``.
     """
-    obj, doc = F.col(IS_OBJECT), F.col(DOC)
+    obj = F.col(IS_OBJECT)
     cols = []
     for f in RECORD_SCHEMA.fields:
         if f.name == WIRE_NAME:
             value = F.coalesce(
-                typed_field(doc, WIRE_NAME, StringType()),
-                typed_field(doc, "company_name", StringType()),
+                typed_value(F.col(f"_raw_{WIRE_NAME}"), StringType()),
+                typed_value(F.col("_raw_company_name"), StringType()),
             )
             name = "company_name"
         else:
-            value = typed_field(doc, f.name, f.dataType)
+            value = typed_value(F.col(f"_raw_{f.name}"), f.dataType)
             name = f.name
         cols.append(F.when(obj, value).alias(name))
     return cols
@@ -100,13 +125,14 @@ def decode_records(df: DataFrame, text: Column, keep: list[str] | None = None,
     parsed = with_json_doc(df, text)
     if objects_only:
         parsed = parsed.where(F.col(IS_OBJECT))
-    return parsed.select(*(keep or []), *record_fields())
+    return with_raw_fields(parsed, RECORD_KEYS).select(*(keep or []), *record_fields())
 
 
 def decode_with_schema(df: DataFrame, text: Column, schema: StructType,
                        keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus every field of ``schema`` decoded from ``text``."""
-    return with_json_doc(df, text).select(*(keep or []), *schema_fields(schema))
+    parsed = with_raw_fields(with_json_doc(df, text), schema.fieldNames())
+    return parsed.select(*(keep or []), *schema_fields(schema))
 
 
 def encode_record(name_column: str = "company_name") -> Column:
