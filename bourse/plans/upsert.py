@@ -4,8 +4,15 @@ Each merge unions the table's current rows with the incoming decoded
 messages and keeps, per (code, year, month), the record of the greatest
 (timestamp, partition, offset).  That rule is associative and idempotent,
 so merging the same messages again, or in any split and order, gives the
-same table.  The merged rows are materialized under ``spark.checkpoint.dir`` before
-the table's folder is overwritten, which removes the read of the old table from the lineage.
+same table.
+
+The table is partitioned by ``trading_year`` and a merge reads and rewrites
+only the years the incoming messages touch.  Writes use dynamic partition
+overwrite: new files are staged and the touched years are swapped in at
+commit, after every task has succeeded, so a lost executor or a failed job
+leaves the previous table intact.  The merged rows are materialized under
+``spark.checkpoint.dir`` first, which removes the read of the old rows from
+the lineage of the write that replaces them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +28,7 @@ from bourse.plans.stages import materialize
 from bourse.schemas import MONTHLY_COLUMNS
 
 RESULT_COLUMNS = UPSERT_KEYS + [c for c in MONTHLY_COLUMNS if c not in UPSERT_KEYS]
+STORED_COLUMNS = UPSERT_KEYS + UPSERT_ORDER + RESULT_COLUMNS[3:]
 
 
 def read_latest_table(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame | None:
@@ -28,15 +36,20 @@ def read_latest_table(spark: SparkSession, path: str, with_position: bool = Fals
         table = spark.read.parquet(path)
     except AnalysisException:
         return None
-    return table if with_position else table.select(*RESULT_COLUMNS)
+    return table.select(*(STORED_COLUMNS if with_position else RESULT_COLUMNS))
 
 
 def merge_messages(spark: SparkSession, messages: DataFrame, path: str) -> None:
     """Merge a batch of messages into the keyed table at ``path``."""
+    incoming = message_versions(messages)
     current = read_latest_table(spark, path, with_position=True)
-    merged = merge_latest(current, message_versions(messages))
     if current is not None:
-        merged = materialize(merged, "latest-records")
-    merged.select(*UPSERT_KEYS, *UPSERT_ORDER, *RESULT_COLUMNS[3:]).write.mode(
-        "overwrite"
-    ).parquet(path)
+        years = incoming.select("trading_year").distinct()
+        current = current.join(years, "trading_year", "left_semi").select(*STORED_COLUMNS)
+    merged = materialize(merge_latest(current, incoming).select(*STORED_COLUMNS), "latest-records")
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("trading_year")
+        .parquet(path)
+    )

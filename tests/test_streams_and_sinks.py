@@ -154,3 +154,28 @@ def test_sql_over_views_matches_dataframe(spark):
         "SELECT company_code, count(*) AS n FROM stock_data WHERE headquarters = 'London' GROUP BY company_code",
     ).collect()
     assert [(r.company_code, r.n) for r in got] == [("AAA", 5)]
+
+
+def test_upsert_table_merges_idempotently(spark, scratch):
+    import datetime as dt
+
+    from bourse.plans.upsert import merge_messages, read_latest_table
+
+    # Messages made up for the test: two versions of one month, one other month.
+    rec = '{{"trading_year":{y},"trading_month":1,"company_code":"A","opening":{o}}}'
+    t0 = dt.datetime(2020, 1, 1)
+    rows = [
+        (b"A", rec.format(y=2020, o=1).encode(), "t", 0, 1, t0, 0),
+        (b"A", rec.format(y=2020, o=2).encode(), "t", 0, 2, t0 + dt.timedelta(seconds=5), 0),
+        (b"A", rec.format(y=2021, o=3).encode(), "t", 1, 1, t0, 0),
+        (None, None, "t", 1, 2, t0, 0),
+    ]
+    schema = ("key binary, value binary, topic string, partition int, offset long, "
+              "timestamp timestamp, timestampType int")
+    log = spark.createDataFrame(rows, schema)
+    path = os.path.join(scratch, "latest")
+    merge_messages(spark, log.where("offset = 2 and partition = 0"), path)
+    merge_messages(spark, log, path)
+    merge_messages(spark, log.where("offset = 1"), path)
+    got = sorted((r.trading_year, r.opening) for r in read_latest_table(spark, path).collect())
+    assert got == [(2020, 2.0), (2021, 3.0)]
