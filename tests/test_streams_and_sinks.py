@@ -179,3 +179,18 @@ def test_upsert_table_merges_idempotently(spark, scratch):
     merge_messages(spark, log.where("offset = 1"), path)
     got = sorted((r.trading_year, r.opening) for r in read_latest_table(spark, path).collect())
     assert got == [(2020, 2.0), (2021, 3.0)]
+
+
+def test_sql_over_streaming_view_and_update_console(spark, scratch):
+    from bourse.plans.sql import sql_over_views
+    from bourse.streaming.sinks import ConsoleSink, start
+
+    inbox, chk, store = (os.path.join(scratch, p) for p in ("in", "chk", "printed"))
+    write_feed(inbox, "a.jsonl", [REC.format(m=1, c="A", hq="London", o=1.0),
+                                  REC.format(m=1, c="B", hq="Paris", o=2.0)])
+    stream = feeds.read_record_files(spark, inbox, streaming=True)
+    london = sql_over_views(spark, {"stockdata": stream},
+                            "SELECT company_code FROM stockdata WHERE headquarters = 'London'")
+    assert london.isStreaming
+    run(start(london, ConsoleSink(store=store), chk, AVAILABLE_NOW, output_mode="update"))
+    assert [r.company_code for r in spark.read.parquet(store).collect()] == ["A"]
