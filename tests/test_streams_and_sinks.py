@@ -194,3 +194,18 @@ def test_sql_over_streaming_view_and_update_console(spark, scratch):
     assert london.isStreaming
     run(start(london, ConsoleSink(store=store), chk, AVAILABLE_NOW, output_mode="update"))
     assert [r.company_code for r in spark.read.parquet(store).collect()] == ["A"]
+
+
+def test_report_command_runs_twice(spark, scratch, capsys):
+    from bourse.__main__ import main
+
+    listings_csv, prices_csv = os.path.join(scratch, "l"), os.path.join(scratch, "p")
+    listings_df(spark).write.option("header", True).csv(listings_csv)
+    quotes_df(spark).write.option("header", True).csv(prices_csv)
+    db = "cli_" + os.path.basename(scratch).replace("-", "_")
+    for _ in range(2):
+        assert main(["report", listings_csv, prices_csv, db]) == 0
+    top = spark.table(f"{db}.top_growth_companies").orderBy("position").collect()
+    assert [r.company_code for r in top] == ["AAA", "CCB", "CCA", "BBB", "EEE"]
+    assert spark.table(f"{db}.sector_worst_year").count() == 5
+    assert "sector_best_year" in capsys.readouterr().out
