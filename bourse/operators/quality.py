@@ -136,3 +136,30 @@ def quote_quality_summary(listings: DataFrame, quotes: DataFrame) -> DataFrame:
         weighted(F.col("_listed").isNull()).alias("unlisted_rows"),
         F.coalesce(F.sum(copies - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
     )
+
+
+def quote_gap_months(quotes: DataFrame) -> DataFrame:
+    """Per quote code: the months between its first and last readable quote that have none.
+
+    Traded months are reduced to one row per code and month first; each
+    code's span is then expanded month by month (bounded by the calendar,
+    not by the number of quotes) and the traded months are removed with an
+    anti-join.
+    """
+    from bourse.operators.monthly import with_trading_period
+
+    period = F.col("trading_year") * 12 + F.col("trading_month") - 1
+    traded = (
+        with_trading_period(quotes)
+        .where(F.col("trading_year").isNotNull())
+        .select("code", period.alias("_p"))
+        .distinct()
+    )
+    spans = traded.groupBy("code").agg(F.min("_p").alias("_first"), F.max("_p").alias("_last"))
+    months = spans.select("code", F.explode(F.sequence("_first", "_last")).alias("_p"))
+    gaps = months.join(traded, ["code", "_p"], "left_anti")
+    return gaps.select(
+        "code",
+        F.floor(F.col("_p") / 12).cast("int").alias("trading_year"),
+        (F.pmod(F.col("_p"), F.lit(12)) + 1).cast("int").alias("trading_month"),
+    )

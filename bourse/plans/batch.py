@@ -180,6 +180,10 @@ def repeated_quote_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_quote_rows(quotes(spark, folder))
 
 
+def quote_gap_months(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quote_gap_months(quotes(spark, folder))
+
+
 def quote_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quote_quality_summary(listings(spark, folder), quotes(spark, folder))
 

@@ -379,7 +379,18 @@ SELECT company_code, company_name, trading_year, trading_month, close_c::DOUBLE
        {_signed_half_up('(close_c - prev_c) * 10000', 'prev_c')}::DOUBLE / 100 AS return_percent
 FROM lagged"""
 
+QUOTE_GAP_MONTHS_SQL = f"""WITH {AVERAGES},
+traded AS (
+  SELECT DISTINCT code, trading_year * 12 + trading_month - 1 AS p FROM averages
+  WHERE trading_year IS NOT NULL
+),
+spans AS (SELECT code, min(p) AS lo, max(p) AS hi FROM traded GROUP BY code),
+months AS (SELECT code, unnest(range(lo, hi + 1)) AS p FROM spans)
+SELECT m.code, (m.p // 12)::INT AS trading_year, (m.p % 12 + 1)::INT AS trading_month
+FROM months m WHERE NOT EXISTS (SELECT 1 FROM traded t WHERE t.code = m.code AND t.p = m.p)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "quote_gap_months": QUOTE_GAP_MONTHS_SQL,
     "sector_growth_percent": SECTOR_GROWTH_PERCENT_SQL,
     "listing_monthly_returns": LISTING_MONTHLY_RETURNS_SQL,
     "monthly_price_averages": MONTHLY_PRICE_AVERAGES_SQL,

@@ -158,3 +158,15 @@ def test_results_do_not_depend_on_partitioning(spark, records):
         listings_df(spark).repartition(3), quotes_df(spark).repartition(7)
     )
     assert sorted(growth.company_growth(shuffled).collect()) == base
+
+
+def test_quote_gap_months(spark):
+    # Quotes made up for the test: a gap across a year end, a bad date, one lone month.
+    quotes = quotes_df(spark, [
+        ("A", "1/11/2019", 1.0, 1.0, 1.0, 1.0, 1.0),
+        ("A", "3/2/2020", 1.0, 1.0, 1.0, 1.0, 1.0),
+        ("A", "31/12/2019x", 1.0, 1.0, 1.0, 1.0, 1.0),
+        ("B", "5/5/2020", 1.0, 1.0, 1.0, 1.0, 1.0),
+    ])
+    got = sorted(tuple(r) for r in quality.quote_gap_months(quotes).collect())
+    assert got == [("A", 2019, 12), ("A", 2020, 1)]
