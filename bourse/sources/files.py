@@ -20,21 +20,28 @@ def _bind_by_header(df: DataFrame, wanted: list[str]) -> DataFrame:
     return df.select(*[F.col(f"`{by_lower[w]}`").alias(w) for w in wanted])
 
 
-def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def _read_text_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     # Every field is read as text: inference would turn a code such as 0070
-    # into a number and needs an extra pass over the file.
+    # into a number and needs an extra pass over the file.  Quotes inside a
+    # quoted field are doubled, as RFC 4180 writers do.
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", multiline)
         .csv(path)
     )
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Company listing CSV with a header; columns bound by name, any order or case."""
-    return _bind_by_header(_read_text_csv(spark, path), LISTING_COLUMNS)
+    """Company listing CSV with a header; columns bound by name, any order or case.
+
+    Quoted values may span lines.  That makes each file one split, which suits
+    a listing file; the price reader keeps files splittable.
+    """
+    return _bind_by_header(_read_text_csv(spark, path, multiline=True), LISTING_COLUMNS)
 
 
 def read_quotes_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -87,10 +87,13 @@ def test_csv_readers_bind_by_header(spark, scratch):
         fh.write("Sector,CODE,Extra,Name,HeadQuarter,sub_industry\n")
         fh.write('Tech,0070,x," Alpha, Inc ","London; UK",Soft\n')
         fh.write("Energy,BBB,y,,,\n")
+        # A made-up name with doubled quotes and a line break inside the quotes.
+        fh.write('Tech,CCC,z,"The ""Best""\nCo",Oslo,Soft\n')
     got = read_listings_csv(spark, path).collect()
     assert [tuple(r) for r in got] == [
         ("0070", " Alpha, Inc ", "London; UK", "Tech", "Soft"),
         ("BBB", None, None, "Energy", None),
+        ("CCC", 'The "Best"\nCo', "Oslo", "Tech", "Soft"),
     ]
     qpath = os.path.join(scratch, "quotes.csv")
     with open(qpath, "w", encoding="utf-8") as fh:
