@@ -389,7 +389,7 @@ months AS (SELECT code, unnest(range(lo, hi + 1)) AS p FROM spans)
 SELECT m.code, (m.p // 12)::INT AS trading_year, (m.p % 12 + 1)::INT AS trading_month
 FROM months m WHERE NOT EXISTS (SELECT 1 FROM traded t WHERE t.code = m.code AND t.p = m.p)"""
 
-REFERENCE_SQL: dict[str, str] = {
+DUCKDB_SQL: dict[str, str] = {
     "quote_gap_months": QUOTE_GAP_MONTHS_SQL,
     "sector_growth_percent": SECTOR_GROWTH_PERCENT_SQL,
     "listing_monthly_returns": LISTING_MONTHLY_RETURNS_SQL,

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the Parquet tables of a folder."""
+"""Run DuckDB statements over the Parquet tables of a folder."""
 
 import os
 

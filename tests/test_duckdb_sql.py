@@ -1,11 +1,11 @@
-"""Every batch job equals its DuckDB reference SQL on the shared tables."""
+"""Every batch job equals its DuckDB DuckDB SQL on the shared tables."""
 
 import os
 
 import pytest
 
 from bourse.plans import batch
-from bourse.plans.reference_sql import REFERENCE_SQL
+from bourse.plans.duckdb_sql import DUCKDB_SQL
 from tests.conftest import as_multiset, data_root
 from tests.oracle import duckdb_rows
 
@@ -14,11 +14,11 @@ ORDERED = {"sector_worst_year", "sector_best_year", "top_growth_companies",
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference(spark, name, folder):
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
+def test_matches_duckdb(spark, name, folder):
     path = os.path.join(data_root(), folder)
     df = getattr(batch, name)(spark, path)
-    cols, expected = duckdb_rows(path, REFERENCE_SQL[name])
+    cols, expected = duckdb_rows(path, DUCKDB_SQL[name])
     assert df.columns == cols
     got = [tuple(r) for r in df.collect()]
     if name in ORDERED:
