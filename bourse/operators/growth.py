@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.numeric import exact, percent_change, to_double
+from bourse.functions.text import headquarters_city
 
 LISTING_KEYS = ["company_code", "company_name"]
 
@@ -176,19 +177,31 @@ def top_growth_companies(records: DataFrame, n: int = 10, bounds: str = "indepen
     )
 
 
-def positive_growth_companies(records: DataFrame) -> DataFrame:
+def positive_growth_companies(records: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """Listings whose end closing exceeds their start opening, with attributes.
 
     The test is on prices, so a zero start opening with a positive closing
     passes with NULL growth.  One row per distinct (headquarters,
     sub-industry) of the listing's monthly rows.
+
+    When the ``listings`` the records were built from are given, the
+    attributes are read from them: a listing with growth has monthly rows for
+    every one of its listing rows, so the distinct pairs are the same, and the
+    price file is not aggregated a second time for them.
     """
     gainers = company_growth(records).where(
         F.col("end_closing") - F.col("start_opening") > 0
     )
-    attributes = records.select(
-        *LISTING_KEYS, "headquarters", "sub_industry"
-    ).distinct()
+    if listings is None:
+        source = records.select(*LISTING_KEYS, "headquarters", "sub_industry")
+    else:
+        source = listings.select(
+            F.col("code").alias("company_code"),
+            F.col("name").alias("company_name"),
+            headquarters_city(F.col("headquarter")).alias("headquarters"),
+            "sub_industry",
+        )
+    attributes = source.distinct()
     return gainers.join(attributes, LISTING_KEYS, "inner").select(
         "headquarters", "sub_industry", "company_code", "company_name", "growth_percent"
     )

@@ -87,7 +87,7 @@ def top_growth_companies_chronological(spark: SparkSession, folder: str) -> Data
 
 
 def positive_growth_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return growth.positive_growth_companies(monthly_records(spark, folder))
+    return growth.positive_growth_companies(monthly_records(spark, folder), listings(spark, folder))
 
 
 def growth_dropped_by_bounds(spark: SparkSession, folder: str) -> DataFrame:

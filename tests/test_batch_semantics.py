@@ -170,3 +170,15 @@ def test_quote_gap_months(spark):
     ])
     got = sorted(tuple(r) for r in quality.quote_gap_months(quotes).collect())
     assert got == [("A", 2019, 12), ("A", 2020, 1)]
+
+
+def test_positive_growth_same_with_listing_attributes(spark, records):
+    from tests.conftest import as_multiset
+
+    # Made-up extra listing row: a second headquarters for an existing gainer.
+    extra = listings_df(spark).union(listings_df(spark, [("CCA", "Gamma", " Lyon ; FR", "Energy", "Gas")]))
+    recs = monthly.monthly_stock_data(extra, quotes_df(spark))
+    a = growth.positive_growth_companies(recs).collect()
+    b = growth.positive_growth_companies(recs, extra).collect()
+    assert as_multiset(a) == as_multiset(b)
+    assert len(a) == 5
