@@ -261,3 +261,40 @@ def listing_monthly_returns(records: DataFrame) -> DataFrame:
             "return_percent"
         ),
     )
+
+
+def listing_drawdown(records: DataFrame) -> DataFrame:
+    """Per named listing: the largest fall of the monthly mean closing from a prior peak.
+
+    Over the listing's traded months with a closing, in time order, the peak
+    at each month is the highest closing so far (the earliest month on ties)
+    and the drawdown is ``(closing - peak) * 100 / peak``, rounded once.  The
+    result is the month with the lowest drawdown (the earliest on ties), with
+    its peak month; a listing that never falls reports 0 at its first month.
+    The windows run per listing over at most one row per month.
+    """
+    period = F.col("trading_year") * 12 + F.col("trading_month") - 1
+    months = (
+        records.where(
+            F.col("company_name").isNotNull() & _dated() & F.col("closing").isNotNull()
+        )
+        .select(*LISTING_KEYS, period.alias("_p"), "closing")
+        .distinct()
+    )
+    w = Window.partitionBy(*LISTING_KEYS).orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(F.struct(F.col("closing"), (-F.col("_p")).alias("_neg"))).over(w)
+    with_peak = months.withColumn("_peak", peak)
+    drawdown = percent_change(exact("_peak.closing"), exact("closing"))
+    worst = with_peak.groupBy(*LISTING_KEYS).agg(
+        F.min(
+            F.struct(drawdown.alias("dd"), F.col("_p").alias("p"), (-F.col("_peak._neg")).alias("peak_p"))
+        ).alias("_w")
+    )
+    return worst.select(
+        *LISTING_KEYS,
+        _period_year(F.col("_w.peak_p") + 1).alias("peak_year"),
+        _period_month(F.col("_w.peak_p") + 1).alias("peak_month"),
+        _period_year(F.col("_w.p") + 1).alias("trough_year"),
+        _period_month(F.col("_w.p") + 1).alias("trough_month"),
+        to_double(F.col("_w.dd")).alias("drawdown_percent"),
+    )

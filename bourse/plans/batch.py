@@ -98,6 +98,10 @@ def listing_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
     return growth.listing_monthly_returns(monthly_records(spark, folder))
 
 
+def listing_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.listing_drawdown(monthly_records(spark, folder))
+
+
 def growth_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return approx.growth_percentiles_approx(monthly_records(spark, folder))
 

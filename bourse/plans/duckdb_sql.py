@@ -389,7 +389,35 @@ months AS (SELECT code, unnest(range(lo, hi + 1)) AS p FROM spans)
 SELECT m.code, (m.p // 12)::INT AS trading_year, (m.p % 12 + 1)::INT AS trading_month
 FROM months m WHERE NOT EXISTS (SELECT 1 FROM traded t WHERE t.code = m.code AND t.p = m.p)"""
 
+LISTING_DRAWDOWN_SQL = f"""WITH {MONTHLY},
+months AS (
+  SELECT DISTINCT company_code AS c, company_name AS n, trading_year * 12 + trading_month - 1 AS p, close_c
+  FROM monthly
+  WHERE company_name IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT NULL
+    AND close_c IS NOT NULL
+),
+peaks AS (
+  SELECT m.*, (SELECT max(x.close_c) FROM months x WHERE x.c = m.c AND x.n = m.n AND x.p <= m.p) AS peak_c
+  FROM months m
+),
+peaked AS (
+  SELECT m.*, (SELECT min(x.p) FROM months x WHERE x.c = m.c AND x.n = m.n AND x.p <= m.p
+                AND x.close_c = m.peak_c) AS peak_p
+  FROM peaks m
+),
+falls AS (
+  SELECT *, {_signed_half_up('(close_c - peak_c) * 10000', 'peak_c')} AS dd,
+         row_number() OVER (PARTITION BY c, n ORDER BY
+           {_signed_half_up('(close_c - peak_c) * 10000', 'peak_c')}, p) AS rn
+  FROM peaked
+)
+SELECT c AS company_code, n AS company_name, (peak_p // 12)::INT AS peak_year,
+       (peak_p % 12 + 1)::INT AS peak_month, (p // 12)::INT AS trough_year,
+       (p % 12 + 1)::INT AS trough_month, dd::DOUBLE / 100 AS drawdown_percent
+FROM falls WHERE rn = 1"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "listing_drawdown": LISTING_DRAWDOWN_SQL,
     "quote_gap_months": QUOTE_GAP_MONTHS_SQL,
     "sector_growth_percent": SECTOR_GROWTH_PERCENT_SQL,
     "listing_monthly_returns": LISTING_MONTHLY_RETURNS_SQL,

@@ -182,3 +182,15 @@ def test_positive_growth_same_with_listing_attributes(spark, records):
     b = growth.positive_growth_companies(recs, extra).collect()
     assert as_multiset(a) == as_multiset(b)
     assert len(a) == 5
+
+
+def test_listing_drawdown_ties_and_flat(spark):
+    # Prices made up for the test: A peaks twice at 10 (earliest peak wins), falls to 7 twice.
+    rows = [("A", f"15/{m}/2020", 1.0, c, 1.0, 1.0, 1.0)
+            for m, c in [(1, 8.0), (2, 10.0), (3, 7.0), (4, 10.0), (5, 7.0), (6, 12.0)]]
+    rows += [("B", "15/1/2020", 1.0, 5.0, 1.0, 1.0, 1.0), ("B", "15/2/2020", 1.0, 6.0, 1.0, 1.0, 1.0)]
+    listings = listings_df(spark, [("A", "Alpha", "X", "S", "I"), ("B", "Beta", "X", "S", "I")])
+    recs = monthly.monthly_stock_data(listings, quotes_df(spark, rows))
+    got = {r.company_code: tuple(r)[2:] for r in growth.listing_drawdown(recs).collect()}
+    assert got["A"] == (2020, 2, 2020, 3, -30.0)
+    assert got["B"] == (2020, 1, 2020, 1, 0.0)
