@@ -205,3 +205,41 @@ def record_top_growth(records: DataFrame, n: int = 10) -> DataFrame:
 def record_sector_yearly_growth(records: DataFrame) -> DataFrame:
     """December mean closing minus January mean opening over feed records."""
     return sector_yearly_growth(records, input_places=FEED_PLACES)
+
+
+def record_feed_lateness(lines: DataFrame) -> DataFrame:
+    """Per feed file: how many of its records are late, resent or malformed.
+
+    ``records`` counts lines that are single JSON objects; ``late_records``
+    those whose (year, month) is before the latest (year, month) among the
+    file's records; ``resent_lines`` non-blank lines whose exact text already
+    arrived in an earlier file; ``malformed_lines`` non-blank lines that are
+    not one JSON object.  First arrivals of each text are found by an
+    aggregation and joined back; the latest month per file by a window over
+    the file's lines, which a feed file (one monthly batch) bounds.
+    """
+    decoded = decode_records(
+        lines, F.col("line"), keep=["file_name", "arrived_at", "line", IS_OBJECT]
+    )
+    period = F.col("trading_year") * 12 + F.col("trading_month")
+    non_blank = F.col("line").isNotNull() & ~is_blank(F.col("line"))
+    first_seen = (
+        lines.where(non_blank).groupBy("line").agg(F.min("arrived_at").alias("_first_arrival"))
+    )
+    per_file = Window.partitionBy("file_name")
+    marked = (
+        decoded.withColumn("_period", period)
+        .withColumn("_file_latest", F.max("_period").over(per_file))
+        .join(first_seen, "line", "left")
+    )
+
+    def count(test):
+        return F.sum(F.when(test, 1).otherwise(0)).cast("bigint")
+
+    obj = F.col(IS_OBJECT)
+    return marked.groupBy("file_name").agg(
+        count(obj).alias("records"),
+        count(obj & (F.col("_period") < F.col("_file_latest"))).alias("late_records"),
+        count(non_blank & (F.col("arrived_at") > F.col("_first_arrival"))).alias("resent_lines"),
+        count(non_blank & ~obj).alias("malformed_lines"),
+    )

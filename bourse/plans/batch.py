@@ -203,6 +203,10 @@ def malformed_record_lines(spark: SparkSession, folder: str) -> DataFrame:
     return records.malformed_record_lines(record_lines(spark, folder))
 
 
+def record_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return records.record_feed_lateness(record_lines(spark, folder))
+
+
 def record_top_growth(spark: SparkSession, folder: str) -> DataFrame:
     # Growth reads the decoded records in several branches; decode them once.
     decoded = materialize(decoded_feed_records(spark, folder), "feed-records")

@@ -416,7 +416,28 @@ SELECT c AS company_code, n AS company_name, (peak_p // 12)::INT AS peak_year,
        (p % 12 + 1)::INT AS trough_month, dd::DOUBLE / 100 AS drawdown_percent
 FROM falls WHERE rn = 1"""
 
+RECORD_FEED_LATENESS_SQL = f"""WITH feed_docs AS (
+  SELECT file_name, arrived_at, line, {_is_object('line')} AS obj,
+         line IS NOT NULL AND trim(line, ' ') <> '' AS non_blank
+  FROM record_lines
+),
+periods AS (
+  SELECT *, CASE WHEN obj THEN {_field('line', 'trading_year', 'int')} * 12
+                              + {_field('line', 'trading_month', 'int')} END AS period
+  FROM (SELECT *, CASE WHEN obj THEN line END AS doc FROM feed_docs)
+),
+latest AS (SELECT file_name, max(period) AS latest FROM periods GROUP BY file_name)
+SELECT p.file_name,
+  count(*) FILTER (WHERE obj) AS records,
+  count(*) FILTER (WHERE obj AND period < l.latest) AS late_records,
+  count(*) FILTER (WHERE non_blank AND EXISTS (
+    SELECT 1 FROM record_lines e WHERE e.line = p.line AND e.arrived_at < p.arrived_at)) AS resent_lines,
+  count(*) FILTER (WHERE non_blank AND NOT obj) AS malformed_lines
+FROM periods p JOIN latest l ON p.file_name = l.file_name
+GROUP BY p.file_name"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "record_feed_lateness": RECORD_FEED_LATENESS_SQL,
     "listing_drawdown": LISTING_DRAWDOWN_SQL,
     "quote_gap_months": QUOTE_GAP_MONTHS_SQL,
     "sector_growth_percent": SECTOR_GROWTH_PERCENT_SQL,

@@ -179,3 +179,19 @@ def test_latest_record_merge_is_order_free(spark):
     for df in (one, two, again):
         assert [r.opening for r in df.collect()] == [2.0]
     assert again.where(F.col("company_code") == "A").count() == 1
+
+
+def test_record_feed_lateness(spark):
+    import datetime as dt
+
+    # Feed files made up for the test: b.jsonl arrives later, resends a line and carries a late record.
+    jan = '{"trading_year":2020,"trading_month":1,"company_code":"A"}'
+    feb = '{"trading_year":2020,"trading_month":2,"company_code":"A"}'
+    t0 = dt.datetime(2020, 2, 1)
+    rows = [
+        ("a.jsonl", 1, t0, jan), ("a.jsonl", 2, t0, "<<cut>>"), ("a.jsonl", 3, t0, ""),
+        ("b.jsonl", 1, t0 + dt.timedelta(days=30), feb), ("b.jsonl", 2, t0 + dt.timedelta(days=30), jan),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, arrived_at timestamp, line string")
+    got = {r.file_name: tuple(r)[1:] for r in records.record_feed_lateness(lines).collect()}
+    assert got == {"a.jsonl": (1, 0, 0, 1), "b.jsonl": (2, 1, 1, 0)}
