@@ -98,3 +98,78 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge new versions into the current ones: insert new keys, replace older ones."""
     both = incoming if current is None else current.unionByName(incoming)
     return latest_records(both)
+
+
+# Offsets per block for the running maximum of message timestamps.
+OFFSET_BLOCK = 100_000
+
+
+def _earlier_max_timestamp(messages: DataFrame, block: int) -> DataFrame:
+    """Add ``_earlier_max``: the greatest timestamp at any smaller offset of the partition.
+
+    Two levels, so no window holds a whole topic partition: the maximum of
+    each block of ``block`` offsets comes from an aggregation, is carried
+    forward across the partition's blocks by a window over block maxima (one
+    row per block), and is combined with a window inside each block.
+    """
+    from pyspark.sql import Window
+
+    part = ["topic", "partition"]
+    blocked = messages.withColumn("_block", F.floor(F.col("offset") / block))
+    block_max = blocked.groupBy(*part, "_block").agg(F.max("timestamp").alias("_block_max"))
+    carried = block_max.withColumn(
+        "_carried",
+        F.max("_block_max").over(
+            Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    ).drop("_block_max")
+    inside = F.max("timestamp").over(
+        Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        blocked.withColumn("_inside", inside)
+        .join(carried, [*part, "_block"], "left")
+        .withColumn("_earlier_max", F.greatest("_inside", "_carried"))
+        .drop("_inside", "_carried", "_block")
+    )
+
+
+def message_delivery_audit(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per topic partition: delivery defects of a message log, counted.
+
+    ``null_keys`` and ``tombstones`` (NULL value) count as they say;
+    ``malformed_values`` are non-NULL values that are not one JSON object;
+    ``retries`` are messages repeating the key and value of an earlier offset
+    (NULL keys compare equal); ``late_timestamps`` are messages whose
+    timestamp is earlier than that of some earlier offset in the partition.
+    """
+    part = ["topic", "partition"]
+    checked = with_json_doc(messages, message_text("value"))
+    late = _earlier_max_timestamp(checked, block)
+
+    def count(test):
+        return F.sum(F.when(test, 1).otherwise(0)).cast("bigint")
+
+    counts = late.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("messages"),
+        count(F.col("key").isNull()).alias("null_keys"),
+        count(F.col("value").isNull()).alias("tombstones"),
+        count(F.col("value").isNotNull() & ~F.col(IS_OBJECT)).alias("malformed_values"),
+        count(F.col("timestamp") < F.col("_earlier_max")).alias("late_timestamps"),
+    )
+    retries = (
+        messages.where(F.col("value").isNotNull())
+        .groupBy(*part, "key", "value")
+        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
+        .groupBy(*part)
+        .agg(F.sum("_extra").cast("bigint").alias("retries"))
+    )
+    return counts.join(retries, part, "left").select(
+        *part,
+        "messages",
+        "null_keys",
+        "tombstones",
+        "malformed_values",
+        F.coalesce(F.col("retries"), F.lit(0)).cast("bigint").alias("retries"),
+        "late_timestamps",
+    )

@@ -225,6 +225,10 @@ def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.malformed_messages(message_log(spark, folder))
 
 
+def message_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.message_delivery_audit(message_log(spark, folder))
+
+
 def message_top_growth(spark: SparkSession, folder: str) -> DataFrame:
     decoded = materialize(messages.decode_message_records(message_log(spark, folder)), "messages")
     return records.record_top_growth(decoded, 10)

@@ -436,7 +436,30 @@ SELECT p.file_name,
 FROM periods p JOIN latest l ON p.file_name = l.file_name
 GROUP BY p.file_name"""
 
+MESSAGE_DELIVERY_AUDIT_SQL = f"""WITH m AS (
+  SELECT topic, partition, "offset", key, value, timestamp,
+         {_is_object('decode(value)')} AS obj,
+         max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM quote_messages
+),
+r AS (
+  SELECT topic, partition, sum(n - 1) AS retries
+  FROM (SELECT topic, partition, key, value, count(*) AS n FROM quote_messages
+        WHERE value IS NOT NULL GROUP BY topic, partition, key, value)
+  GROUP BY topic, partition
+)
+SELECT m.topic, m.partition, count(*) AS messages,
+  count(*) FILTER (WHERE key IS NULL) AS null_keys,
+  count(*) FILTER (WHERE value IS NULL) AS tombstones,
+  count(*) FILTER (WHERE value IS NOT NULL AND NOT obj) AS malformed_values,
+  coalesce(any_value(r.retries), 0)::BIGINT AS retries,
+  count(*) FILTER (WHERE timestamp < earlier) AS late_timestamps
+FROM m LEFT JOIN r ON m.topic = r.topic AND m.partition = r.partition
+GROUP BY m.topic, m.partition"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "message_delivery_audit": MESSAGE_DELIVERY_AUDIT_SQL,
     "record_feed_lateness": RECORD_FEED_LATENESS_SQL,
     "listing_drawdown": LISTING_DRAWDOWN_SQL,
     "quote_gap_months": QUOTE_GAP_MONTHS_SQL,

@@ -195,3 +195,31 @@ def test_record_feed_lateness(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no int, arrived_at timestamp, line string")
     got = {r.file_name: tuple(r)[1:] for r in records.record_feed_lateness(lines).collect()}
     assert got == {"a.jsonl": (1, 0, 0, 1), "b.jsonl": (2, 1, 1, 0)}
+
+
+def test_delivery_audit_blocks_do_not_matter(spark):
+    import datetime as dt
+    import os as _os
+
+    from bourse.sources.files import read_table
+    from tests.conftest import data_root
+
+    # Messages made up for the test: a retry, a late timestamp across a block edge, a tombstone.
+    t = dt.datetime(2020, 1, 1)
+    v = b'{"company_code":"A"}'
+    rows = [
+        (b"A", v, "t", 0, 0, t + dt.timedelta(seconds=5), 0),
+        (b"A", b"[1]", "t", 0, 1, t + dt.timedelta(seconds=6), 0),
+        (None, None, "t", 0, 2, t + dt.timedelta(seconds=7), 0),
+        (b"A", v, "t", 0, 3, t + dt.timedelta(seconds=1), 0),
+        (b"B", v, "t", 1, 0, t, 0),
+    ]
+    log = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    for block in (1, 2, 3, 100):
+        got = {r.partition: tuple(r)[2:] for r in messages.message_delivery_audit(log, block).collect()}
+        assert got == {0: (4, 1, 1, 1, 1, 1), 1: (1, 0, 0, 0, 0, 0)}
+    real = read_table(spark, _os.path.join(data_root(), "sf0.01"), "quote_messages")
+    small = sorted(map(tuple, messages.message_delivery_audit(real, 7).collect()))
+    assert small == sorted(map(tuple, messages.message_delivery_audit(real).collect()))
