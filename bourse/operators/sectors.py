@@ -136,3 +136,33 @@ def sector_growth_percent(records: DataFrame, input_places: int = INPUT_PLACES)
             "growth_percent"
         ),
     )
+
+
+def sector_monthly_breadth(records: DataFrame) -> DataFrame:
+    """Per sector and month: distinct tickers whose mean closing rose above,
+    fell below or equalled their mean opening.
+
+    Rows with a NULL sector, period, opening or closing are left out.  Copies
+    of a ticker-month collapse in a first aggregation, so the counts are exact
+    distinct counts without a per-group set.
+    """
+    keys = ["sector", "trading_year", "trading_month"]
+    move = F.signum(F.col("closing") - F.col("opening")).cast("int")
+    moves = (
+        records.where(
+            F.col("sector").isNotNull()
+            & F.col("trading_year").isNotNull()
+            & F.col("trading_month").isNotNull()
+            & F.col("opening").isNotNull()
+            & F.col("closing").isNotNull()
+        )
+        .select(*keys, "company_code", move.alias("_move"))
+        .distinct()
+    )
+
+    def count(value):
+        return F.sum(F.when(F.col("_move") == value, 1).otherwise(0)).cast("bigint")
+
+    return moves.groupBy(*keys).agg(
+        count(1).alias("advancing"), count(-1).alias("declining"), count(0).alias("unchanged")
+    )

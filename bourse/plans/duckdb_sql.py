@@ -458,7 +458,18 @@ SELECT m.topic, m.partition, count(*) AS messages,
 FROM m LEFT JOIN r ON m.topic = r.topic AND m.partition = r.partition
 GROUP BY m.topic, m.partition"""
 
+SECTOR_MONTHLY_BREADTH_SQL = f"""WITH {MONTHLY}
+SELECT sector, trading_year, trading_month,
+  count(DISTINCT company_code) FILTER (WHERE close_c > open_c) AS advancing,
+  count(DISTINCT company_code) FILTER (WHERE close_c < open_c) AS declining,
+  count(DISTINCT company_code) FILTER (WHERE close_c = open_c) AS unchanged
+FROM monthly
+WHERE sector IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT NULL
+  AND open_c IS NOT NULL AND close_c IS NOT NULL
+GROUP BY sector, trading_year, trading_month"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "sector_monthly_breadth": SECTOR_MONTHLY_BREADTH_SQL,
     "message_delivery_audit": MESSAGE_DELIVERY_AUDIT_SQL,
     "record_feed_lateness": RECORD_FEED_LATENESS_SQL,
     "listing_drawdown": LISTING_DRAWDOWN_SQL,

@@ -23,7 +23,7 @@ OPEN_CLOSE_ONLY = {
     "company_growth", "company_growth_chronological", "top_growth_companies",
     "top_growth_companies_chronological", "growth_dropped_by_bounds", "growth_percentiles_approx",
     "sector_month_average", "sector_yearly_growth", "sector_growth_extremes", "sector_worst_year",
-    "sector_best_year", "sector_growth_ranked", "sector_growth_percent", "listing_monthly_returns", "listing_drawdown",
+    "sector_best_year", "sector_growth_ranked", "sector_growth_percent", "listing_monthly_returns", "listing_drawdown", "sector_monthly_breadth",
 }
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
