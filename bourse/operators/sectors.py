@@ -166,3 +166,40 @@ def sector_monthly_breadth(records: DataFrame) -> DataFrame:
     return moves.groupBy(*keys).agg(
         count(1).alias("advancing"), count(-1).alias("declining"), count(0).alias("unchanged")
     )
+
+
+def sector_rolling_growth(records: DataFrame, input_places: int = INPUT_PLACES) -> DataFrame:
+    """Per sector and month: the change of the mean closing over twelve months.
+
+    The sector's mean closing in a month is the exact two-place mean of its
+    monthly records' closings, as in the yearly figures.  Each month is set
+    beside the same month a year earlier: the price difference and the
+    percentage of the earlier mean, both NULL when the sector has no month
+    twelve before (or its mean is NULL; the percentage also for a zero mean).
+
+    The month means come from one grouped aggregation whose partial sums
+    combine map-side, so a hot sector costs one partial row per task; the
+    window then runs per sector over at most one row per calendar month.
+    """
+    keys = ["sector", "trading_year", "trading_month"]
+    period = F.col("trading_year") * 12 + F.col("trading_month") - 1
+    months = (
+        records.where(
+            F.col("sector").isNotNull()
+            & F.col("trading_year").isNotNull()
+            & F.col("trading_month").isNotNull()
+        )
+        .groupBy(*keys)
+        .agg(mean_half_up("closing", input_places=input_places).alias("_closing"))
+        .withColumn("_p", period)
+    )
+    year_earlier = Window.partitionBy("sector").orderBy("_p").rangeBetween(-12, -12)
+    rolled = months.withColumn("_earlier", F.max("_closing").over(year_earlier))
+    change = (F.col("_closing") - F.col("_earlier")).cast(DecimalType(38, 2))
+    return rolled.select(
+        *keys,
+        to_double(F.col("_closing")).alias("mean_closing"),
+        to_double(F.col("_earlier")).alias("year_ago_closing"),
+        to_double(change).alias("change"),
+        to_double(percent_change(F.col("_earlier"), F.col("_closing"))).alias("change_percent"),
+    )

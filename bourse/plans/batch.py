@@ -129,6 +129,10 @@ def sector_monthly_breadth(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.sector_monthly_breadth(monthly_records(spark, folder))
 
 
+def sector_rolling_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return sectors.sector_rolling_growth(monthly_records(spark, folder))
+
+
 def sector_growth_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.sector_growth_extremes(sector_yearly_growth(spark, folder))
 

@@ -468,7 +468,20 @@ WHERE sector IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT N
   AND open_c IS NOT NULL AND close_c IS NOT NULL
 GROUP BY sector, trading_year, trading_month"""
 
+SECTOR_ROLLING_GROWTH_SQL = f"""WITH {MONTHLY},
+sm AS (
+  SELECT sector, trading_year, trading_month, trading_year * 12 + trading_month - 1 AS p,
+         {_half_up('sum(close_c)', 'count(close_c)')} AS c
+  FROM monthly WHERE sector IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT NULL
+  GROUP BY sector, trading_year, trading_month
+)
+SELECT a.sector, a.trading_year, a.trading_month, a.c::DOUBLE / 100 AS mean_closing,
+       b.c::DOUBLE / 100 AS year_ago_closing, (a.c - b.c)::DOUBLE / 100 AS change,
+       {_signed_half_up('(a.c - b.c) * 10000', 'b.c')}::DOUBLE / 100 AS change_percent
+FROM sm a LEFT JOIN sm b ON a.sector = b.sector AND b.p = a.p - 12"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "sector_rolling_growth": SECTOR_ROLLING_GROWTH_SQL,
     "sector_monthly_breadth": SECTOR_MONTHLY_BREADTH_SQL,
     "message_delivery_audit": MESSAGE_DELIVERY_AUDIT_SQL,
     "record_feed_lateness": RECORD_FEED_LATENESS_SQL,

@@ -194,3 +194,33 @@ def test_listing_drawdown_ties_and_flat(spark):
     got = {r.company_code: tuple(r)[2:] for r in growth.listing_drawdown(recs).collect()}
     assert got["A"] == (2020, 2, 2020, 3, -30.0)
     assert got["B"] == (2020, 1, 2020, 1, 0.0)
+
+
+def test_sector_rolling_growth_gaps_nulls_and_zero(spark):
+    # Prices made up for the test.  Sector S: Jan 2020 and Jan 2021 from two
+    # listings (means 10.005 -> 10.01 and 12.00), a Mar 2021 with no March a
+    # year before, and a zero mean in Feb 2020 under a Feb 2021 of 3.00.
+    rows = [
+        ("A", "15/1/2020", 1.0, 10.00, 1.0, 1.0, 1.0), ("B", "15/1/2020", 1.0, 10.01, 1.0, 1.0, 1.0),
+        ("A", "15/2/2020", 1.0, 0.0, 1.0, 1.0, 1.0),
+        ("A", "15/1/2021", 1.0, 11.00, 1.0, 1.0, 1.0), ("B", "15/1/2021", 1.0, 13.00, 1.0, 1.0, 1.0),
+        ("A", "15/2/2021", 1.0, 3.00, 1.0, 1.0, 1.0),
+        ("A", "15/3/2021", 1.0, 5.00, 1.0, 1.0, 1.0),
+        # Sector T holds one month whose closing is missing, and one a year on.
+        ("C", "15/6/2020", 1.0, None, 1.0, 1.0, 1.0), ("C", "15/6/2021", 1.0, 4.0, 1.0, 1.0, 1.0),
+        # A row with no readable date and a listing without a sector are left out.
+        ("A", "2020-01-15", 1.0, 9.0, 1.0, 1.0, 1.0), ("D", "15/1/2021", 1.0, 9.0, 1.0, 1.0, 1.0),
+    ]
+    listings = listings_df(spark, [("A", "Alpha", "X", "S", "I"), ("B", "Beta", "X", "S", "I"),
+                                   ("C", "Gamma", "X", "T", "I"), ("D", "Delta", "X", None, "I")])
+    recs = monthly.monthly_stock_data(listings, quotes_df(spark, rows))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in sectors.sector_rolling_growth(recs).collect()}
+    assert got == {
+        ("S", 2020, 1): (10.01, None, None, None),
+        ("S", 2020, 2): (0.0, None, None, None),
+        ("S", 2021, 1): (12.0, 10.01, 1.99, 19.88),
+        ("S", 2021, 2): (3.0, 0.0, 3.0, None),
+        ("S", 2021, 3): (5.0, None, None, None),
+        ("T", 2020, 6): (None, None, None, None),
+        ("T", 2021, 6): (4.0, None, None, None),
+    }
