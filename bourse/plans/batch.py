@@ -7,7 +7,7 @@ Parquet) and returns a DataFrame; nothing is collected to the driver.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import approx, growth, messages, monthly, quality, records, sectors
+from bourse.operators import approx, growth, messages, monthly, quality, ranges, records, sectors
 from bourse.plans.stages import materialize
 from bourse.sources.files import read_table
 
@@ -98,6 +98,10 @@ def listing_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
     return growth.listing_monthly_returns(monthly_records(spark, folder))
 
 
+def yearly_trading_range(spark: SparkSession, folder: str) -> DataFrame:
+    return ranges.yearly_trading_range(quotes(spark, folder))
+
+
 def listing_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     return growth.listing_drawdown(monthly_records(spark, folder))
 

@@ -480,7 +480,30 @@ SELECT a.sector, a.trading_year, a.trading_month, a.c::DOUBLE / 100 AS mean_clos
        {_signed_half_up('(a.c - b.c) * 10000', 'b.c')}::DOUBLE / 100 AS change_percent
 FROM sm a LEFT JOIN sm b ON a.sector = b.sector AND b.p = a.p - 12"""
 
+YEARLY_TRADING_RANGE_SQL = f"""WITH q AS (
+  SELECT code, CASE WHEN {VALID_DATE} THEN try_strptime(trading_date, '%d/%m/%Y')::DATE END AS d,
+         CASE WHEN NOT isnan(low) THEN low END AS low, CASE WHEN NOT isnan(high) THEN high END AS high
+  FROM daily_quotes
+),
+y AS (
+  SELECT code, year(d)::INT AS trading_year, min(low) AS lo, max(high) AS hi
+  FROM q WHERE d IS NOT NULL GROUP BY code, year(d)
+),
+u AS (
+  SELECT *, (lo::DECIMAL(38,6) * 1000000)::HUGEINT AS lo_u, (hi::DECIMAL(38,6) * 1000000)::HUGEINT AS hi_u
+  FROM y
+)
+SELECT code, trading_year, lo AS year_low,
+  (SELECT min(x.d) FROM q x WHERE x.code = u.code AND year(x.d) = u.trading_year
+     AND x.low::DECIMAL(38,6) = u.lo::DECIMAL(38,6)) AS low_date,
+  hi AS year_high,
+  (SELECT min(x.d) FROM q x WHERE x.code = u.code AND year(x.d) = u.trading_year
+     AND x.high::DECIMAL(38,6) = u.hi::DECIMAL(38,6)) AS high_date,
+  {_signed_half_up('(hi_u - lo_u) * 10000', 'lo_u')}::DOUBLE / 100 AS range_percent
+FROM u"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "yearly_trading_range": YEARLY_TRADING_RANGE_SQL,
     "sector_rolling_growth": SECTOR_ROLLING_GROWTH_SQL,
     "sector_monthly_breadth": SECTOR_MONTHLY_BREADTH_SQL,
     "message_delivery_audit": MESSAGE_DELIVERY_AUDIT_SQL,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from bourse.operators import growth, monthly, quality, sectors
+from bourse.operators import growth, monthly, quality, ranges, sectors
 from tests.fixtures import listings_df, quotes_df
 
 
@@ -224,3 +224,32 @@ def test_sector_rolling_growth_gaps_nulls_and_zero(spark):
         ("T", 2020, 6): (None, None, None, None),
         ("T", 2021, 6): (4.0, None, None, None),
     }
+
+
+def test_yearly_trading_range_ties_nan_and_zero(spark):
+    import datetime as dt
+
+    nan = float("nan")
+    # Prices made up for the test.  A: the low 5 is hit on 3 March and again
+    # on 1 February (the earlier day wins); the high 9 on 4 April and 2 May; a
+    # NaN low and a NULL high are skipped; a bad date is left out.
+    rows = [
+        ("A", "3/3/2020", 1.0, 1.0, 5.0, 8.0, 1.0), ("A", "1/2/2020", 1.0, 1.0, 5.0, 7.0, 1.0),
+        ("A", "4/4/2020", 1.0, 1.0, 6.0, 9.0, 1.0), ("A", "2/5/2020", 1.0, 1.0, 7.0, 9.0, 1.0),
+        ("A", "9/9/2020", 1.0, 1.0, nan, None, 1.0), ("A", "2020-01-01", 1.0, 1.0, 1.0, 99.0, 1.0),
+        # 2021 for A: a zero low gives no percentage.
+        ("A", "5/6/2021", 1.0, 1.0, 0.0, 2.5, 1.0),
+        # B: a year with no usable low or high at all still has a row.
+        ("B", "1/1/2020", 1.0, 1.0, None, nan, 1.0),
+        # C: low 3.333333 to high 4.0 is 20.000002 percent, rounded once.
+        ("C", "31/12/2019", 1.0, 1.0, 3.333333, 4.0, 1.0),
+    ]
+    df = ranges.yearly_trading_range(quotes_df(spark, rows))
+    assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in df.collect()}
+    assert got == {
+        ("A", 2020): (5.0, dt.date(2020, 2, 1), 9.0, dt.date(2020, 4, 4), 80.0),
+        ("A", 2021): (0.0, dt.date(2021, 6, 5), 2.5, dt.date(2021, 6, 5), None),
+        ("B", 2020): (None, None, None, None, None),
+        ("C", 2019): (3.333333, dt.date(2019, 12, 31), 4.0, dt.date(2019, 12, 31), 20.0),
+    }
