@@ -235,6 +235,37 @@ def boundary_period_records(records: DataFrame) -> DataFrame:
     return bounded.select(F.explode(edges).alias("edge"), *cols)
 
 
+def listing_yearly_returns(records: DataFrame) -> DataFrame:
+    """Per named listing and calendar year: growth within the year.
+
+    From the mean opening of the year's first traded month to the mean
+    closing of its last traded month, as a percentage rounded once (NULL for
+    a zero or NULL opening or a NULL closing).  Rows without a readable date
+    are left out.  One hash aggregation per listing and year: ``min_by`` and
+    ``max_by`` over the month pick the boundary prices, and rows of one
+    listing and month are copies, so any of them carries that month's prices.
+    """
+    years = (
+        records.where(F.col("company_name").isNotNull() & _dated())
+        .groupBy(*LISTING_KEYS, "trading_year")
+        .agg(
+            F.min("trading_month").alias("first_month"),
+            F.max("trading_month").alias("last_month"),
+            F.min_by("opening", "trading_month").alias("opening"),
+            F.max_by("closing", "trading_month").alias("closing"),
+        )
+    )
+    return years.select(
+        *LISTING_KEYS,
+        "trading_year",
+        "first_month",
+        "last_month",
+        "opening",
+        "closing",
+        to_double(percent_change(exact("opening"), exact("closing"))).alias("growth_percent"),
+    )
+
+
 def listing_monthly_returns(records: DataFrame) -> DataFrame:
     """Month-over-month closing return per named listing.
 

@@ -102,6 +102,10 @@ def yearly_trading_range(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.yearly_trading_range(quotes(spark, folder))
 
 
+def listing_yearly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.listing_yearly_returns(monthly_records(spark, folder))
+
+
 def listing_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     return growth.listing_drawdown(monthly_records(spark, folder))
 

@@ -502,7 +502,33 @@ SELECT code, trading_year, lo AS year_low,
   {_signed_half_up('(hi_u - lo_u) * 10000', 'lo_u')}::DOUBLE / 100 AS range_percent
 FROM u"""
 
+LISTING_YEARLY_RETURNS_SQL = f"""WITH {MONTHLY},
+m AS (
+  SELECT * FROM monthly
+  WHERE company_name IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT NULL
+),
+y AS (
+  SELECT company_code, company_name, trading_year, min(trading_month) AS fm, max(trading_month) AS lm
+  FROM m GROUP BY company_code, company_name, trading_year
+),
+o AS (
+  SELECT DISTINCT y.company_code, y.company_name, y.trading_year, y.fm, y.lm, m.open_c FROM y JOIN m
+    ON m.company_code = y.company_code AND m.company_name = y.company_name
+   AND m.trading_year = y.trading_year AND m.trading_month = y.fm
+),
+c AS (
+  SELECT DISTINCT y.company_code, y.company_name, y.trading_year, m.close_c FROM y JOIN m
+    ON m.company_code = y.company_code AND m.company_name = y.company_name
+   AND m.trading_year = y.trading_year AND m.trading_month = y.lm
+)
+SELECT o.company_code, o.company_name, o.trading_year, fm AS first_month, lm AS last_month,
+       open_c::DOUBLE / 100 AS opening, close_c::DOUBLE / 100 AS closing,
+       {GROWTH_PCT}::DOUBLE / 100 AS growth_percent
+FROM o JOIN c ON o.company_code = c.company_code AND o.company_name = c.company_name
+ AND o.trading_year = c.trading_year"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "listing_yearly_returns": LISTING_YEARLY_RETURNS_SQL,
     "yearly_trading_range": YEARLY_TRADING_RANGE_SQL,
     "sector_rolling_growth": SECTOR_ROLLING_GROWTH_SQL,
     "sector_monthly_breadth": SECTOR_MONTHLY_BREADTH_SQL,

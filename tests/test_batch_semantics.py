@@ -253,3 +253,30 @@ def test_yearly_trading_range_ties_nan_and_zero(spark):
         ("B", 2020): (None, None, None, None, None),
         ("C", 2019): (3.333333, dt.date(2019, 12, 31), 4.0, dt.date(2019, 12, 31), 20.0),
     }
+
+
+def test_listing_yearly_returns_first_and_last_months(spark):
+    # Prices made up for the test.  A trades March, July and November 2020
+    # (two listing rows share its code and name, so records come in copies),
+    # one month in 2021, and a row with an unreadable date that is left out.
+    rows = [
+        ("A", "2/3/2020", 10.0, 11.0, 1.0, 1.0, 1.0), ("A", "9/7/2020", 50.0, 60.0, 1.0, 1.0, 1.0),
+        ("A", "3/11/2020", 12.0, 12.5, 1.0, 1.0, 1.0), ("A", "1/2/2021", 8.0, 6.0, 1.0, 1.0, 1.0),
+        ("A", "13/13/2020", 1.0, 99.0, 1.0, 1.0, 1.0),
+        # B opens its year at zero; C has no opening in its first month.
+        ("B", "5/1/2020", 0.0, 1.0, 1.0, 1.0, 1.0), ("B", "5/6/2020", 1.0, 2.0, 1.0, 1.0, 1.0),
+        ("C", "5/1/2020", None, 1.0, 1.0, 1.0, 1.0), ("C", "5/2/2020", 3.0, 4.0, 1.0, 1.0, 1.0),
+        # D has no name and is left out.
+        ("D", "5/1/2020", 1.0, 2.0, 1.0, 1.0, 1.0),
+    ]
+    listings = listings_df(spark, [("A", "Alpha", "X", "S", "I"), ("A", "Alpha", "Y", "S", "I"),
+                                   ("B", "Beta", "X", "S", "I"), ("C", "Gamma", "X", "S", "I"),
+                                   ("D", None, "X", "S", "I")])
+    recs = monthly.monthly_stock_data(listings, quotes_df(spark, rows))
+    got = sorted(tuple(r) for r in growth.listing_yearly_returns(recs).collect())
+    assert got == [
+        ("A", "Alpha", 2020, 3, 11, 10.0, 12.5, 25.0),
+        ("A", "Alpha", 2021, 2, 2, 8.0, 6.0, -25.0),
+        ("B", "Beta", 2020, 1, 6, 0.0, 2.0, None),
+        ("C", "Gamma", 2020, 1, 2, None, 4.0, None),
+    ]

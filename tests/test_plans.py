@@ -24,7 +24,7 @@ OPEN_CLOSE_ONLY = {
     "top_growth_companies_chronological", "growth_dropped_by_bounds", "growth_percentiles_approx",
     "sector_month_average", "sector_yearly_growth", "sector_growth_extremes", "sector_worst_year",
     "sector_best_year", "sector_growth_ranked", "sector_growth_percent", "listing_monthly_returns", "listing_drawdown", "sector_monthly_breadth",
-    "sector_rolling_growth",
+    "sector_rolling_growth", "listing_yearly_returns",
 }
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
