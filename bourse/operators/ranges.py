@@ -35,7 +35,8 @@ def yearly_trading_range(quotes: DataFrame) -> DataFrame:
 
     One hash aggregation: the first day is a ``min_by`` over a decimal key of
     price and day, so partial aggregates combine map-side and a ticker with a
-    third of all rows ships one partial row per task.
+    third of all rows ships one partial row per task.  The key holds prices
+    below 10**19 in magnitude; larger ones overflow it.
     """
     day = parse_trading_date("trading_date")
     dated = quotes.select(
