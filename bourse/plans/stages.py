@@ -1,28 +1,64 @@
-"""Materialize an intermediate result once, in the cluster's shared checkpoint folder.
+"""Write an intermediate result once, in the cluster's shared checkpoint folder.
 
-Used where several branches of a job read the same expensive intermediate
-(decoded JSON records, monthly records) or where a job overwrites a table it
-also reads.  The rows are written as Parquet under ``spark.checkpoint.dir``
-and read back, so they are computed exactly once and the lineage is cut; a
-lost executor re-reads the files instead of recomputing upstream stages.
+Used where several branches of a job read the same expensive intermediate or
+where a job overwrites a table it also reads.  The rows are written as Parquet
+under ``spark.checkpoint.dir`` and read back, so they are computed exactly once
+and the lineage is cut; a lost executor re-reads the files instead of
+recomputing upstream stages.
+
+A :class:`Workspace` owns one new folder.  Close it when its tables have been
+used; tables that a returned DataFrame still reads stay until the session ends.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
+
+    A session on one machine that names none gets a temporary folder; on a
+    cluster the setting is required.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bourse-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
+class Workspace:
+    """A new folder for intermediate tables, deleted as a whole."""
+
+    def __init__(self, spark: SparkSession, name: str = "stage"):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark)}/bourse-{name}-{uuid.uuid4().hex}"
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs.deleteOnExit(self._path)
+
+    def save(self, df: DataFrame, name: str = "table") -> DataFrame:
+        """Write ``df`` under a new name in the folder and return it read back."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def close(self) -> None:
+        """Delete the folder and every table in it."""
+        self._fs.delete(self._path, True)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` once under the checkpoint folder and return it read back."""
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/bourse-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """``df`` written once and read back; the copy is deleted when the session ends."""
+    return Workspace(df.sparkSession, name).save(df)
