@@ -69,13 +69,19 @@ def _unit_parts(x: Column, places: int) -> tuple[Column, Column]:
     return whole, fraction
 
 
+def _number(col: Column | str) -> Column:
+    """The value, with NaN as NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(~F.isnan(c), c)
+
+
 def mean_parts(col: Column | str, input_places: int = INPUT_PLACES) -> list[Column]:
     """Partial aggregates of an exact mean: whole-unit sum, fraction sum, count.
 
     Keeping them apart lets a streaming aggregation hold the same state the
     batch job computes and apply :func:`mean_from_parts` on output.
     """
-    c = F.col(col) if isinstance(col, str) else col
+    c = _number(col)
     whole, fraction = _unit_parts(c, input_places)
     return [F.sum(whole), F.sum(fraction), F.count(c)]
 
@@ -100,7 +106,7 @@ def mean_half_up(
     fractions), which aggregate as fast as a double sum; partial sums and
     counts combine map-side, so a hot key costs no more than any other key.
     """
-    c = F.col(col) if isinstance(col, str) else col
+    c = _number(col)
     if input_places <= INPUT_PLACES:
         return mean_from_parts(*mean_parts(c, input_places), places, input_places)
     count = F.count(c).cast(DecimalType(38, 0))

@@ -8,10 +8,12 @@ wrong type nulls that field alone; text that is not exactly one JSON object
 nulls the whole record.  ``from_json`` alone would turn a number into text
 for a string field, which is why the type is checked here.
 
-The text is parsed once per row into a VARIANT column in its own projection;
-Catalyst does not inline an expression that is referenced many times, so the
-fields are then read from the parsed value instead of re-parsing the text
-for each field.
+The text is parsed once per row: the parsed VARIANT comes out of a generator,
+which Catalyst neither inlines into later expressions nor moves filters below.
+
+Spark's parser stops at the end of the first JSON value.  The text is therefore
+parsed as the first element of an array that this module closes itself, so
+text after the object makes the array malformed or too long.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +27,12 @@ DOC = "_doc"
 IS_OBJECT = "_is_object"
 
 
+_END = "end of record"
+
+
 def parse_json_text(text: Column) -> Column:
-    """Text to VARIANT; NULL for invalid JSON (including duplicate keys)."""
-    return F.try_parse_json(text)
+    """Text and an end mark as a VARIANT array; NULL for invalid JSON (including duplicate keys)."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -37,8 +42,12 @@ def is_json_object(parsed: Column) -> Column:
 
 def with_json_doc(df: DataFrame, text: Column) -> DataFrame:
     """Add the parsed text (``_doc``) and whether it is one JSON object (``_is_object``)."""
-    parsed = df.select("*", parse_json_text(text).alias(DOC))
-    return parsed.select(
+    parsed = df.select("*", F.explode(F.array(parse_json_text(text))).alias("_parsed"))
+    alone = (F.try_variant_get("_parsed", "$[1]", "string") == _END) & F.variant_get(
+        "_parsed", "$[2]", "variant"
+    ).isNull()
+    document = F.when(alone, F.variant_get("_parsed", "$[0]", "variant"))
+    return parsed.select(*df.columns, document.alias(DOC)).select(
         "*", F.coalesce(is_json_object(F.col(DOC)), F.lit(False)).alias(IS_OBJECT)
     )
 

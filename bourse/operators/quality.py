@@ -109,20 +109,19 @@ def quote_quality_summary(listings: DataFrame, quotes: DataFrame) -> DataFrame:
     """One row of suspect-row counts over the price file, repeats counted.
 
     Quotes are first reduced to distinct rows with a copy count (one shuffle,
-    partially aggregated); every other count is a weighted sum over those,
-    after a join to the distinct listing codes.
+    partially aggregated); every other count is a weighted sum over those.  The
+    sums are taken per code, and only these totals meet the listing codes.
     """
     distinct_rows = quotes.groupBy(*QUOTE_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies")
     )
     listed = listings.select("code").distinct().withColumn("_listed", F.lit(True))
-    flagged = distinct_rows.join(listed, "code", "left")
     copies = F.col("copies")
 
     def weighted(test):
         return F.coalesce(F.sum(F.when(test, copies)), F.lit(0)).cast("bigint")
 
-    return flagged.agg(
+    totals = distinct_rows.groupBy("code").agg(
         F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("total_rows"),
         weighted(~is_valid_trading_date("trading_date")).alias("bad_date_rows"),
         weighted(
@@ -133,8 +132,19 @@ def quote_quality_summary(listings: DataFrame, quotes: DataFrame) -> DataFrame:
         ).alias("null_price_rows"),
         weighted(F.col("open") == 0).alias("zero_open_rows"),
         weighted(_inverted_range()).alias("inverted_range_rows"),
-        weighted(F.col("_listed").isNull()).alias("unlisted_rows"),
         F.coalesce(F.sum(copies - 1), F.lit(0)).cast("bigint").alias("repeated_rows"),
+    ).join(listed, "code", "left")
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    return totals.agg(
+        *[
+            total(F.col(c)).alias(c)
+            for c in ("total_rows", "bad_date_rows", "null_price_rows", "zero_open_rows", "inverted_range_rows")
+        ],
+        total(F.when(F.col("_listed").isNull(), F.col("total_rows"))).alias("unlisted_rows"),
+        total(F.col("repeated_rows")).alias("repeated_rows"),
     )
 
 

@@ -215,8 +215,8 @@ def record_feed_lateness(lines: DataFrame) -> DataFrame:
     file's records; ``resent_lines`` non-blank lines whose exact text already
     arrived in an earlier file; ``malformed_lines`` non-blank lines that are
     not one JSON object.  First arrivals of each text are found by an
-    aggregation and joined back; the latest month per file by a window over
-    the file's lines, which a feed file (one monthly batch) bounds.
+    aggregation and joined back.  Lines are then counted per file and month, so
+    the latest month of a file is sought among its months, not its lines.
     """
     decoded = decode_records(
         lines, F.col("line"), keep=["file_name", "arrived_at", "line", IS_OBJECT]
@@ -226,20 +226,23 @@ def record_feed_lateness(lines: DataFrame) -> DataFrame:
     first_seen = (
         lines.where(non_blank).groupBy("line").agg(F.min("arrived_at").alias("_first_arrival"))
     )
-    per_file = Window.partitionBy("file_name")
-    marked = (
-        decoded.withColumn("_period", period)
-        .withColumn("_file_latest", F.max("_period").over(per_file))
-        .join(first_seen, "line", "left")
+    # A blank line has no first arrival and must not meet the other blank lines in one task.
+    text = F.when(non_blank, F.col("line"))
+    marked = decoded.withColumn("_period", period).join(
+        first_seen.withColumnRenamed("line", "_text"), text == F.col("_text"), "left"
     )
 
     def count(test):
         return F.sum(F.when(test, 1).otherwise(0)).cast("bigint")
 
     obj = F.col(IS_OBJECT)
-    return marked.groupBy("file_name").agg(
+    per_month = marked.groupBy("file_name", "_period").agg(
         count(obj).alias("records"),
-        count(obj & (F.col("_period") < F.col("_file_latest"))).alias("late_records"),
         count(non_blank & (F.col("arrived_at") > F.col("_first_arrival"))).alias("resent_lines"),
         count(non_blank & ~obj).alias("malformed_lines"),
     )
+    latest = F.max("_period").over(Window.partitionBy("file_name"))
+    late = F.when(F.col("_period") < latest, F.col("records")).otherwise(0)
+    return per_month.withColumn("late_records", late).groupBy("file_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("records", "late_records", "resent_lines", "malformed_lines")]
+    )

@@ -13,6 +13,7 @@ used; tables that a returned DataFrame still reads stay until the session ends.
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,6 +60,16 @@ class Workspace:
         self.close()
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; ``None`` only where there is no table yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """``df`` written once and read back; the copy is deleted when the session ends."""
     return Workspace(df.sparkSession, name).save(df)

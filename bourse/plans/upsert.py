@@ -16,7 +16,6 @@ the lineage of the write that replaces them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from bourse.operators.messages import (
     UPSERT_KEYS,
@@ -24,7 +23,7 @@ from bourse.operators.messages import (
     merge_latest,
     message_versions,
 )
-from bourse.plans.stages import materialize
+from bourse.plans.stages import Workspace, read_if_present
 from bourse.schemas import MONTHLY_COLUMNS
 
 RESULT_COLUMNS = UPSERT_KEYS + [c for c in MONTHLY_COLUMNS if c not in UPSERT_KEYS]
@@ -32,11 +31,8 @@ STORED_COLUMNS = UPSERT_KEYS + UPSERT_ORDER + RESULT_COLUMNS[3:]
 
 
 def read_latest_table(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame | None:
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return table.select(*(STORED_COLUMNS if with_position else RESULT_COLUMNS))
+    table = read_if_present(spark, path)
+    return None if table is None else table.select(*(STORED_COLUMNS if with_position else RESULT_COLUMNS))
 
 
 def merge_messages(spark: SparkSession, messages: DataFrame, path: str) -> None:
@@ -46,10 +42,11 @@ def merge_messages(spark: SparkSession, messages: DataFrame, path: str) -> None:
     if current is not None:
         years = incoming.select("trading_year").distinct()
         current = current.join(years, "trading_year", "left_semi").select(*STORED_COLUMNS)
-    merged = materialize(merge_latest(current, incoming).select(*STORED_COLUMNS), "latest-records")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trading_year")
-        .parquet(path)
-    )
+    with Workspace(spark, "latest-records") as workspace:
+        merged = workspace.save(merge_latest(current, incoming).select(*STORED_COLUMNS))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("trading_year")
+            .parquet(path)
+        )

@@ -24,15 +24,19 @@ def _read_text_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     # Every field is read as text: inference would turn a code such as 0070
     # into a number and needs an extra pass over the file.  Quotes inside a
     # quoted field are doubled, as RFC 4180 writers do.
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .csv(path)
-    )
+    def reader():
+        return (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("mode", "PERMISSIVE")
+            .option("encoding", "UTF-8")
+            .option("escape", '"')
+            .option("multiLine", multiline)
+        )
+
+    # Spark takes the names from one file.  Reading with them as a schema that
+    # is not enforced makes a file with other or reordered headers an error.
+    return reader().schema(reader().csv(path).schema).option("enforceSchema", False).csv(path)
 
 
 def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:

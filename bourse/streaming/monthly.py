@@ -19,11 +19,10 @@ idempotent.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from bourse.functions.numeric import mean_from_parts, mean_parts, to_double
 from bourse.operators.monthly import MONTHLY_KEYS, join_listings, with_trading_period
-from bourse.plans.stages import materialize
+from bourse.plans.stages import Workspace, read_if_present
 from bourse.schemas import MONTHLY_COLUMNS, PRICE_COLUMNS
 from bourse.streaming.sinks import with_trigger
 
@@ -53,33 +52,34 @@ def month_means(state: DataFrame) -> DataFrame:
 
 
 def read_target(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*MONTHLY_COLUMNS)
-    except AnalysisException:
-        return None
+    table = read_if_present(spark, path)
+    return None if table is None else table.select(*MONTHLY_COLUMNS)
 
 
 def merge_months(spark: SparkSession, updated: DataFrame, path: str) -> None:
     """Replace the rows of every (code, year, month) in ``updated`` inside ``path``."""
     current = read_target(spark, path)
-    if current is None:
-        merged = updated
-    else:
-        years = updated.select("trading_year").distinct()
-        touched = current.join(
-            years, current["trading_year"].eqNullSafe(years["trading_year"]), "left_semi"
+    with Workspace(spark, "monthly-merge") as workspace:
+        merged = updated if current is None else workspace.save(_merged(current, updated))
+        (
+            merged.select(*MONTHLY_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("trading_year")
+            .parquet(path)
         )
-        keys = updated.select(*TARGET_KEYS).distinct()
-        on = [touched[k].eqNullSafe(keys[k]) for k in TARGET_KEYS]
-        kept = touched.join(keys, on, "left_anti")
-        merged = materialize(kept.unionByName(updated), "monthly-merge")
-    (
-        merged.select(*MONTHLY_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trading_year")
-        .parquet(path)
+
+
+def _merged(current: DataFrame, updated: DataFrame) -> DataFrame:
+    """The touched years: ``updated`` and the current rows of the other months."""
+    years = updated.select("trading_year").distinct()
+    touched = current.join(
+        years, current["trading_year"].eqNullSafe(years["trading_year"]), "left_semi"
     )
+    keys = updated.select(*TARGET_KEYS).distinct()
+    on = [touched[k].eqNullSafe(keys[k]) for k in TARGET_KEYS]
+    kept = touched.join(keys, on, "left_anti")
+    return kept.unionByName(updated)
 
 
 def stream_monthly_stock_data(
@@ -97,8 +97,11 @@ def stream_monthly_stock_data(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        # The merge reads the batch several times; the state must be updated once.
+        batch.persist()
         updated = join_listings(month_means(batch), listings).select(*MONTHLY_COLUMNS)
         merge_months(batch.sparkSession, updated, target)
+        batch.unpersist()
 
     writer = (
         month_state(quotes)
