@@ -1,11 +1,11 @@
 """Byte-pair encoding through a table of distinct words, and decoding by id.
 
 Encoding cuts every text into words and keeps, per block of texts, a list of
-the block's distinct words and each text as positions in that list.  Over all
-blocks each distinct word is encoded once; its ids are joined back to the
-blocks and gathered by position.  Only distinct words and integer positions
-are shuffled, never one row per word of running text, and a very common word
-costs one row per block.
+the block's distinct words and each text as positions in that list.  The lists
+of all blocks are brought together by word, so each distinct word is encoded
+once; its ids go back to the blocks and are gathered by position.  The texts
+themselves are written once, bucketed by block, and are never shuffled; a very
+common word costs one row per block.
 
 Decoding looks every id up in the vocabulary's id-to-piece table.
 
@@ -17,6 +17,7 @@ repeated rows are encoded row by row; an empty table gives an empty table.
 import json
 import os
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,7 @@ from bourse.sources.files import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # A block closes at this many running words, or after the text that exceeds it.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 8_000_000
 
 # Texts of these characters only are lower-cased and cut with Python's own
 # functions, which agree with the tokenizer there; others go through the tokenizer.
@@ -73,10 +74,10 @@ class WordSplitter:
 
 
 _BLOCK_TYPE = pa.schema([
-    ("block", pa.string()), ("row_key", pa.int64()), ("words", pa.list_(pa.int32())),
-    ("vocabulary", pa.list_(pa.string())),
+    ("block", pa.int64()), ("row_key", pa.int64()), ("words", pa.list_(pa.int32())),
+    ("vocabulary", pa.list_(pa.string())), ("positions", pa.list_(pa.int32())),
 ])
-_BLOCK_SCHEMA = "block string, row_key bigint, words array<int>, vocabulary array<string>"
+_BLOCK_SCHEMA = "block bigint, row_key bigint, words array<int>, vocabulary array<string>, positions array<int>"
 
 
 def _split_blocks(definition: str, block_words: int):
@@ -92,12 +93,13 @@ def _split_blocks(definition: str, block_words: int):
 
         def closed():
             n = len(keys)
-            name = f"{task}-{number}"
+            vocabulary = sorted(seen)  # neighbours with a common start take less space
             return pa.RecordBatch.from_arrays([
-                pa.array([name] * (n + 1)),
+                pa.array([task << 32 | number] * (n + 1), pa.int64()),
                 pa.array([*keys, None], pa.int64()),
                 pa.array([*texts, None], pa.list_(pa.int32())),
-                pa.array([None] * n + [list(seen)], pa.list_(pa.string())),
+                pa.array([None] * n + [vocabulary], pa.list_(pa.string())),
+                pa.array([None] * n + [[seen[w] for w in vocabulary]], pa.list_(pa.int32())),
             ], schema=_BLOCK_TYPE)
 
         for batch in batches:
@@ -116,34 +118,52 @@ def _split_blocks(definition: str, block_words: int):
 
 
 def _encode_words(definition: str):
+    """Replace the words, which come sorted, by their ids."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            words = batch.column(0)
-            found = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            ids = pa.array([e.ids for e in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([words, ids], ["word", "ids"])
+            words = batch.column("word").dictionary_encode()
+            found = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
+            ids = pa.array([e.ids for e in found], pa.list_(pa.int32())).take(words.indices)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("position"), ids], ["of_block", "position", "ids"])
 
     return encode
 
 
+def _save_bucketed(df: DataFrame, key: str, workspace: Workspace) -> DataFrame:
+    """``df`` written to the workspace and read back, bucketed by ``key`` so that grouping needs no shuffle.
+
+    Only a table can be bucketed; its catalog entry goes at once, its files stay with the workspace.
+    """
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    df.write.format("parquet").option("path", f"{workspace.folder}/{name}").option("compression", "zstd").bucketBy(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(name)
+    saved = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return saved
+
+
 def _gather(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Replace each text's word positions by the words' ids, in order."""
     words = words.sort_by("position")
     ids = words["ids"].combine_chunks()
     values, starts = ids.flatten().to_numpy(), np.asarray(ids.offsets)
-    starts, sizes = starts[:-1] - starts[0], np.diff(starts)
+    starts, sizes = starts[:-1] - starts[0], np.diff(starts)  # all counts of a block fit in 32 bits
     texts_words = texts["words"].combine_chunks()
     positions = texts_words.flatten().to_numpy()
     bounds = np.asarray(texts_words.offsets)
     bounds = bounds - bounds[0]
-    size = sizes[positions] if len(positions) else np.empty(0, np.int64)
-    ends = np.concatenate([[0], np.cumsum(size)])
-    within = np.arange(ends[-1]) - np.repeat(ends[:-1], size)
-    tokens = values[np.repeat(starts[positions], size) + within] if ends[-1] else np.empty(0, np.int32)
+    size = sizes[positions] if len(positions) else np.empty(0, np.int32)
+    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+    at = np.arange(ends[-1], dtype=np.int32)
+    if len(at):
+        at += np.repeat(starts[positions] - ends[:-1], size)
+    tokens = values[at]
     lists = pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(tokens, pa.int32()))
     return pa.table({"row_key": texts["row_key"], "ids": lists})
 
@@ -157,13 +177,13 @@ def encode(docs: DataFrame, tokenizer_file: str, workspace: Workspace,
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    blocks = workspace.save(
+    blocks = _save_bucketed(
         docs.select(F.col(key).cast("long"), F.col(text).cast("string"))
-        .mapInArrow(_split_blocks(definition, block_words), _BLOCK_SCHEMA), "blocks")
+        .mapInArrow(_split_blocks(definition, block_words), _BLOCK_SCHEMA), "block", workspace)
     placed = blocks.where("vocabulary is not null").select(
-        "block", F.posexplode("vocabulary").alias("position", "word"))
-    encoded = placed.select("word").distinct().mapInArrow(_encode_words(definition), "word string, ids array<int>")
-    ids = placed.join(encoded, "word").select(F.col("block").alias("of_block"), "position", "ids")
+        "block", F.inline(F.arrays_zip(F.col("positions").alias("position"), F.col("vocabulary").alias("word"))))
+    ids = placed.repartition("word").sortWithinPartitions("word").mapInArrow(
+        _encode_words(definition), "of_block bigint, position int, ids array<int>")
     texts = blocks.where("vocabulary is null").select("block", "row_key", "words")
     return (
         texts.groupBy("block").cogroup(ids.groupBy("of_block"))
