@@ -117,8 +117,12 @@ def _split_blocks(definition: str, block_words: int):
     return split
 
 
+_IDS_NAMES = ["of_block", "positions", "sizes", "ids"]
+_IDS_SCHEMA = "of_block bigint, positions array<int>, sizes array<int>, ids array<int>"
+
+
 def _encode_words(definition: str):
-    """Replace the words, which come sorted, by their ids."""
+    """Words, which come sorted, to ids: per batch and block one row of positions, id counts and ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -129,8 +133,17 @@ def _encode_words(definition: str):
             words = batch.column("word").dictionary_encode()
             found = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
             ids = pa.array([e.ids for e in found], pa.list_(pa.int32())).take(words.indices)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("position"), ids], ["of_block", "position", "ids"])
+            blocks = batch.column("block").to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            blocks, ids = blocks[order], ids.take(pa.array(order))
+            first = np.flatnonzero(np.diff(blocks, prepend=-1))
+            bounds = np.append(first, len(blocks)).astype(np.int32)
+            lists = [
+                pa.ListArray.from_arrays(bounds, batch.column("position").take(pa.array(order))),
+                pa.ListArray.from_arrays(bounds, pc.list_value_length(ids)),
+                pa.ListArray.from_arrays(np.asarray(ids.offsets)[bounds], ids.values),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks[first]), *lists], _IDS_NAMES)
 
     return encode
 
@@ -150,10 +163,10 @@ def _save_bucketed(df: DataFrame, key: str, workspace: Workspace) -> DataFrame:
 
 def _gather(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Replace each text's word positions by the words' ids, in order."""
-    words = words.sort_by("position")
-    ids = words["ids"].combine_chunks()
-    values, starts = ids.flatten().to_numpy(), np.asarray(ids.offsets)
-    starts, sizes = starts[:-1] - starts[0], np.diff(starts)  # all counts of a block fit in 32 bits
+    found, counts, values = (
+        words[name].combine_chunks().flatten().to_numpy() for name in ("positions", "sizes", "ids"))
+    starts, sizes = np.empty(len(found), np.int32), np.empty(len(found), np.int32)
+    starts[found], sizes[found] = np.cumsum(counts) - counts, counts  # all counts of a block fit in 32 bits
     texts_words = texts["words"].combine_chunks()
     positions = texts_words.flatten().to_numpy()
     bounds = np.asarray(texts_words.offsets)
@@ -183,7 +196,7 @@ def encode(docs: DataFrame, tokenizer_file: str, workspace: Workspace,
     placed = blocks.where("vocabulary is not null").select(
         "block", F.inline(F.arrays_zip(F.col("positions").alias("position"), F.col("vocabulary").alias("word"))))
     ids = placed.repartition("word").sortWithinPartitions("word").mapInArrow(
-        _encode_words(definition), "of_block bigint, position int, ids array<int>")
+        _encode_words(definition), _IDS_SCHEMA)
     texts = blocks.where("vocabulary is null").select("block", "row_key", "words")
     return (
         texts.groupBy("block").cogroup(ids.groupBy("of_block"))
