@@ -145,21 +145,29 @@ def message_delivery_audit(messages: DataFrame, block: int = OFFSET_BLOCK) -> Da
     """
     part = ["topic", "partition"]
     checked = with_json_doc(messages, message_text("value"))
-    late = _earlier_max_timestamp(checked, block)
+    flags = checked.select(
+        *part,
+        "offset",
+        "timestamp",
+        F.col("key").isNull().alias("_no_key"),
+        F.col("value").isNull().alias("_no_value"),
+        (F.col("value").isNotNull() & ~F.col(IS_OBJECT)).alias("_malformed"),
+    )
+    late = _earlier_max_timestamp(flags, block)
 
     def count(test):
         return F.sum(F.when(test, 1).otherwise(0)).cast("bigint")
 
     counts = late.groupBy(*part).agg(
         F.count(F.lit(1)).alias("messages"),
-        count(F.col("key").isNull()).alias("null_keys"),
-        count(F.col("value").isNull()).alias("tombstones"),
-        count(F.col("value").isNotNull() & ~F.col(IS_OBJECT)).alias("malformed_values"),
+        count(F.col("_no_key")).alias("null_keys"),
+        count(F.col("_no_value")).alias("tombstones"),
+        count(F.col("_malformed")).alias("malformed_values"),
         count(F.col("timestamp") < F.col("_earlier_max")).alias("late_timestamps"),
     )
     retries = (
         messages.where(F.col("value").isNotNull())
-        .groupBy(*part, "key", "value")
+        .groupBy(*part, "key", F.sha2("value", 256).alias("_digest"))
         .agg((F.count(F.lit(1)) - 1).alias("_extra"))
         .groupBy(*part)
         .agg(F.sum("_extra").cast("bigint").alias("retries"))

@@ -24,6 +24,13 @@ from bourse.operators.sectors import sector_yearly_growth
 
 # Feed numbers are taken as decimals to this many places ("as written").
 FEED_PLACES = 10
+# Growth compares prices as whole units of this many places, so that very small ones count too; 38 digits
+# leave room for prices up to 10^20.
+GROWTH_PLACES = 12
+
+
+def _growth_units(price: str) -> Column:
+    return (exact(price, GROWTH_PLACES) * F.lit(10**GROWTH_PLACES).cast("decimal(13,0)")).cast("decimal(38,0)")
 
 
 def is_blank(text: Column) -> Column:
@@ -185,9 +192,7 @@ def record_growth_candidates(records: DataFrame, k: int) -> DataFrame:
     # can be in a top k.
     return pairs.select(
         *LISTING_KEYS,
-        to_double(
-            percent_change(exact("opening", FEED_PLACES), exact("closing", FEED_PLACES))
-        ).alias("growth_percent"),
+        to_double(percent_change(_growth_units("opening"), _growth_units("closing"))).alias("growth_percent"),
         F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
     ).drop("_copy")
 
