@@ -9,13 +9,15 @@ may lack some, so within a component every vector is compared with all others,
 in blocks, which counts its links whatever their number.
 
 After each round a bounded set of vectors is compared with all rows.  Rounds go
-on, with longer lists, until the audited recall reaches ``recall``.
+on, with longer lists, until the audited recall reaches ``recall``.  Recall is
+averaged over vectors, so that large groups do not hide what small ones miss.
 
 Vectors link only when their labels are equal and not NULL.  NULL or zero
 vectors and those with NULL or non-finite components link with nothing, nor do
 vectors of different length.  Repeated rows are links of each other.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -109,7 +111,7 @@ def _count_links(threshold: float):
 
 
 def _audit(rooted: DataFrame, threshold: float, limit: int) -> float:
-    """Part of the true links of ``limit`` vectors whose ends have one root."""
+    """Part of a vector's true links whose ends have one root: the mean over those of ``limit`` vectors that have links."""
     chosen = rooted.orderBy(F.xxhash64("node"), "node").limit(limit).select("node", "space", "unit", "root").toArrow().to_pylist()
     queries: dict[str, list] = {}
     for q in chosen:
@@ -118,20 +120,24 @@ def _audit(rooted: DataFrame, threshold: float, limit: int) -> float:
                for s, qs in queries.items()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        true = found = 0
+        true, found = Counter(), Counter()
         for batch in batches:
             spaces = np.array(batch.column("space").to_pylist(), object)
             for space in set(spaces) & set(queries):
                 part = batch.filter(pa.array(spaces == space))
                 units, roots, nodes = queries[space]
                 linked = (_matrix(part.column("unit")) @ units.T >= threshold) & (part.column("node").to_numpy()[:, None] != nodes)
-                true += int(linked.sum())
-                found += int((linked & (part.column("root").to_numpy()[:, None] == roots)).sum())
-        yield pa.RecordBatch.from_pydict({"true": [true], "found": [found]})
+                joined = linked & (part.column("root").to_numpy()[:, None] == roots)
+                true.update(dict(zip(nodes.tolist(), linked.sum(0).tolist(), strict=True)))
+                found.update(dict(zip(nodes.tolist(), joined.sum(0).tolist(), strict=True)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(true), pa.int64()), pa.array(list(true.values()), pa.int64()),
+             pa.array([found[n] for n in true], pa.int64())], ["node", "true", "found"])
 
-    true, found = rooted.select("node", "space", "unit", "root").mapInArrow(compare, "true bigint, found bigint").agg(
-        F.sum("true"), F.sum("found")).first()
-    return found / true if true else 1.0
+    counted = rooted.select("node", "space", "unit", "root").mapInArrow(compare, "node bigint, true bigint, found bigint")
+    mean = counted.groupBy("node").agg(F.sum("true").alias("true"), F.sum("found").alias("found")).where(F.col("true") > 0).agg(
+        F.avg(F.col("found") / F.col("true"))).first()[0]
+    return 1.0 if mean is None else mean
 
 
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",

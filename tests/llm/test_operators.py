@@ -85,6 +85,14 @@ def test_vectors_link_like_all_pairs(spark):
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
 
 
+def test_recall_counts_small_groups_of_vectors(spark):
+    angles = [i * 1e-4 for i in range(40)] + [1 + i // 2 / 2 for i in range(10)]
+    roots = [0] * 40 + list(range(40, 50))  # the large group is joined, the five pairs are not
+    rows = [(i, "s", [float(np.cos(a)), float(np.sin(a) * (1 + i % 2 * 1e-6))], root) for i, (a, root) in enumerate(zip(angles, roots, strict=True))]
+    rooted = spark.createDataFrame(rows, "node long, space string, unit array<double>, root long")
+    assert neighbours._audit(rooted, 0.98, 500) == pytest.approx(40 / 50)
+
+
 def within(a, b, edits):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
