@@ -1,9 +1,10 @@
 """Near-duplicate vectors from a neighbour graph refined by NN-descent.
 
-Equal vectors of a label are taken as one.  Each vector starts with its nearest
-ones among small groups that agree on a few random hyperplanes.  Then every
-round joins the graph with itself: a neighbour's neighbours are candidates, and
-the nearest stay, judged by 256-bit sketches.  The likely links are verified by
+Equal vectors of a label are taken as one.  Every round groups the vectors of a
+label by random hyperplanes, as many as keep the groups small, and takes the
+nearest ones of each group.  Then it joins the graph with itself: neighbours of
+neighbours are candidates, in either direction, and the nearest stay, judged by
+256-bit sketches.  The likely links are verified by
 cosine in double precision and give components.  A list that is full of links
 may lack some, so within a component every vector is compared with all others,
 in blocks, which counts its links whatever their number.
@@ -11,6 +12,7 @@ in blocks, which counts its links whatever their number.
 After each round a bounded set of vectors is compared with all rows.  Rounds go
 on, with longer lists, until the audited recall reaches ``recall``.  Recall is
 averaged over vectors, so that large groups do not hide what small ones miss.
+If it stays below after ``MAX_ROUNDS``, an error is raised.
 
 Vectors link only when their labels are equal and not NULL.  NULL or zero
 vectors and those with NULL or non-finite components link with nothing, nor do
@@ -34,7 +36,6 @@ NEIGHBOURS = 6
 RECALL = 0.98
 MAX_ROUNDS = 6
 AUDITED = 500  # vectors compared with all rows after each round
-TABLES, TABLE_BITS = 4, 6
 GROUP_ROWS = 1_000
 _WORDS = [f"s{i}" for i in range(4)]
 
@@ -86,13 +87,42 @@ def _distance(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in _WORDS), F.lit(0))
 
 
+def _grouped_pairs(points: DataFrame, neighbours: int, turn: int) -> DataFrame:
+    """Nearest others of each vector in groups of about ``GROUP_ROWS``; every turn groups by other planes."""
+    rows = F.count("*") / GROUP_ROWS
+    planes = points.groupBy("space").agg(F.ceil(F.log2(F.greatest(rows, F.lit(1.0)))).cast("int").alias("bits"))
+    start = 13 * turn % 64
+    signs = [F.expr(f"(shiftrightunsigned({w}, {start}) | shiftleft({w}, {64 - start})) & (shiftleft(1L, bits) - 1)") for w in _WORDS]
+    buckets = F.array(*[F.concat_ws("/", "space", F.lit(str(t)), sign.cast("string")) for t, sign in enumerate(signs)])
+    needed = F.when(F.col("bits") == 0, 1).otherwise(len(_WORDS))  # a label of one group needs no second grouping
+    groups = points.join(planes, "space").select("node", *_WORDS, F.explode(F.slice(buckets, 1, needed)).alias("bucket"))
+    # Only crowded groups are cut further, by hash; those that are merely above the mean stay whole.
+    parts = groups.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * GROUP_ROWS)).alias("parts"))
+    return groups.join(parts, "bucket").groupBy("bucket", F.pmod(F.xxhash64("node", F.lit(turn)), "parts")).applyInArrow(
+        _first_lists(neighbours), "node bigint, other bigint")
+
+
+def _nearest(measured: DataFrame, neighbours: int) -> DataFrame:
+    """The ``neighbours`` nearest others of each node; a hash breaks ties, so that no node gathers them all."""
+    near = F.struct("distance", F.xxhash64("node", "other").alias("draw"), "other")
+    return measured.groupBy("node").agg(F.slice(F.array_sort(F.collect_list(near)), 1, neighbours).alias("near")).select(
+        "node", F.explode("near").alias("near")).select("node", "near.distance", "near.other")
+
+
 def _keep_nearest(pairs: DataFrame, sketches: DataFrame, neighbours: int) -> DataFrame:
     """The ``neighbours`` nearest others of each node, by sketch."""
     a, b = sketches.alias("a"), sketches.alias("b")
     measured = pairs.distinct().join(a, F.col("node") == F.col("a.id")).join(b, F.col("other") == F.col("b.id")).select(
-        "node", F.struct(_distance("a", "b").alias("distance"), "other").alias("near"))
-    return measured.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("near")), 1, neighbours).alias("near")).select(
-        "node", F.explode("near").alias("near")).select("node", "near.*")
+        "node", _distance("a", "b").alias("distance"), "other")
+    return _nearest(measured, neighbours)
+
+
+def _further(graph: DataFrame, neighbours: int) -> DataFrame:
+    """Neighbours of neighbours, where the nearest that list a node count as its neighbours too."""
+    back = _nearest(graph.select(F.col("other").alias("node"), "distance", F.col("node").alias("other")), neighbours)
+    both = graph.select("node", "other").unionAll(back.select("node", "other")).distinct()
+    here, there = both.select("node", F.col("other").alias("via")), both.select(F.col("node").alias("via"), "other")
+    return here.join(there, "via").where("node != other").select("node", "other")
 
 
 def _count_links(threshold: float):
@@ -159,21 +189,20 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         points = scratch.save(classes.select("node", "space", "vector").mapInArrow(
             _sketch, "node bigint, space string, unit array<double>, " + ", ".join(f"{w} bigint" for w in _WORDS)), "points")
         sketches = points.select(F.col("node").alias("id"), *_WORDS)
-        groups = points.select("node", *_WORDS, F.explode(F.array(*[
-            F.concat_ws("/", "space", F.lit(str(t)), F.shiftright("s0", t * TABLE_BITS).bitwiseAND(2**TABLE_BITS - 1).cast("string"))
-            for t in range(TABLES)])).alias("bucket"))
-        parts = groups.groupBy("bucket").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
-        pairs = groups.join(parts, "bucket").groupBy("bucket", F.pmod(F.xxhash64("node"), "parts")).applyInArrow(
-            _first_lists(neighbours), "node bigint, other bigint")
-        graph = scratch.save(_keep_nearest(pairs, sketches, neighbours), "graph")
+        pairs = None
         for turn in range(MAX_ROUNDS):
-            here, there = graph.select("node", F.col("other").alias("via")), graph.select(F.col("node").alias("via"), "other")
-            further = here.join(there, "via").where("node != other").select("node", "other")
+            width = neighbours * (turn + 1)
+            grouped = _grouped_pairs(points, neighbours, turn)
+            graph = scratch.save(_keep_nearest(grouped if pairs is None else pairs.unionAll(grouped), sketches, width), "graph")
             graph = scratch.save(_keep_nearest(
-                graph.select("node", "other").unionAll(further), sketches, neighbours * (turn + 1)), "graph")
+                graph.select("node", "other").unionAll(_further(graph, neighbours)), sketches, width), "graph")
+            pairs = graph.select("node", "other")
             rooted = _link(points, graph, threshold, scratch)
-            if _audit(rooted, threshold, AUDITED) >= recall:
+            found = _audit(rooted, threshold, AUDITED)
+            if found >= recall:
                 break
+        else:
+            raise RuntimeError(f"recall is {found:.3f} after {MAX_ROUNDS} rounds, below {recall}; raise neighbours")
         rooted = kept.save(_counted(rooted, classes, threshold), "linked")
     first = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     per_class = rooted.join(first, "root").select("node", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")

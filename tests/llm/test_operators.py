@@ -93,6 +93,19 @@ def test_recall_counts_small_groups_of_vectors(spark):
     assert neighbours._audit(rooted, 0.98, 500) == pytest.approx(40 / 50)
 
 
+def test_twins_are_found_among_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", 8)
+    base = np.random.default_rng(3).normal(size=(2000, 64))
+    twins = base + np.random.default_rng(4).normal(size=base.shape) * 0.1
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([base, twins]))],
+                                  "vec_id long, embedding array<double>, label int")
+    assert neighbours.near_duplicates(frame).where("n_links = 1").count() >= 0.98 * 4000
+    monkeypatch.setattr(neighbours, "MAX_ROUNDS", 1)
+    monkeypatch.setattr(neighbours, "_audit", lambda *_: 0.5)
+    with pytest.raises(RuntimeError, match="recall is 0.500"):
+        neighbours.near_duplicates(frame.limit(20))
+
+
 def within(a, b, edits):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
