@@ -1,7 +1,8 @@
 """Licence notices in texts, found by the Dice coefficient over word bigrams.
 
-Texts are compared as a whole, line by line and sentence by sentence.  A
-passage is normalised to lower-case words; its set of word bigrams is compared
+Texts are compared as a whole, line by line, sentence by sentence and, for
+notices that run over several lines, in runs of a template's length that are
+placed where one of its rare bigrams occurs.  A passage is normalised to lower-case words; its set of word bigrams is compared
 with each template's.  Two bounds save work without changing the result: a
 passage must hold one of the template's rarest bigrams, since a coefficient at
 the threshold leaves no room for missing them all, and the two sets must be of
@@ -11,6 +12,9 @@ NULL and empty texts hold no notice; a passage of one word has no bigram;
 repeated rows count once per key; ties between templates are all reported.
 """
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +43,17 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _bigrams(words: str) -> Column:
-    return F.when(F.size(words) > 1, F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.array_join(F.slice(words, i, 2), " ")))).otherwise(
+def _sequence(words: str) -> Column:
+    """Word bigrams in text order."""
+    return F.when(F.size(words) > 1, F.transform(
+        F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.array_join(F.slice(words, i, 2), " "))).otherwise(
         F.array().cast("array<string>"))
 
 
+def _bigrams(words: str) -> Column:
+    return F.array_distinct(_sequence(words))
+
+
 def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
     """Add a column that later expressions read instead of computing it again."""
     return df.select("*", F.explode(F.array(value)).alias(name))
@@ -55,7 +64,8 @@ def find_notices(docs: DataFrame, templates: DataFrame, threshold: float = THRES
     """``key``, ``licence``, ``dice`` and ``notice`` for each licence that a text holds.
 
     ``templates`` has columns ``licence`` and ``text``.  Per key and licence the
-    best passage is returned, the first in text order among equals.
+    best passage is returned, the first in text order among equals.  A notice
+    found only as a run across lines is given as its lower-case words.
     """
     known = _once(_once(templates.where("text is not null"), _words(F.col("text")), "words"),
                   _bigrams("words"), "grams").where(F.size("grams") > 0)
@@ -64,24 +74,46 @@ def find_notices(docs: DataFrame, templates: DataFrame, threshold: float = THRES
         raise ValueError(f"{total} template words exceed {MAX_TEMPLATE_WORDS}; scan the templates in parts")
     # A passage at the threshold shares at least t / (2 - t) of the template's bigrams, so it
     # holds one of any selection of the others plus one; the longest bigrams are the rarest.
-    spare = F.size("grams") - F.ceil(F.size("grams") * threshold / (2 - threshold) - 1e-9) + 1
+    known = known.withColumn("least", F.ceil(F.size("grams") * threshold / (2 - threshold) - 1e-9).cast("int"))
+    spare = F.size("grams") - F.col("least") + 1
     ranked = F.reverse(F.array_sort(F.transform("grams", lambda g: F.struct(F.length(g), g.alias("gram")))))
     known = _once(known, F.transform(F.slice(ranked, 1, spare.cast("int")), lambda g: g["gram"]), "rare")
-    marks = sorted({w for r in known.select("rare").collect() for g in r["rare"] for w in [max(g.split(), key=len)]})
+    # Words of which a passage holds one, by the order of size of the templates: long ones need long passages.
+    marks, shortest = defaultdict(set), {}
+    for row in known.select("rare", "least").collect():
+        tier = int(math.log(row["least"], 4))
+        marks[tier].update(max(g.split(), key=len) for g in row["rare"])
+        shortest[tier] = min(row["least"], shortest.get(tier, row["least"]))
+    marked = F.lit(False)
+    for tier in sorted(marks):
+        marked |= (F.size("words") > shortest[tier]) & F.arrays_overlap("words", F.array(*[F.lit(m) for m in sorted(marks[tier])]))
     passages = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("whole"))
     passages = passages.select("key", F.posexplode(F.array_distinct(F.concat(
         F.array("whole"), F.split("whole", r"\n"), F.split("whole", r"\n|(?<=[.!?;:])\s+")))).alias("place", "passage"))
-    likely = _once(passages, _words(F.col("passage")), "words").where(
-        F.arrays_overlap("words", F.array(*[F.lit(m) for m in marks]).cast("array<string>")))
-    likely = _once(likely, _bigrams("words"), "passage_grams").select("key", "place", "passage", "passage_grams")
+    likely = _once(passages, _words(F.col("passage")), "words").where(marked)
+    likely = _once(likely, _bigrams("words"), "passage_grams").select("key", "place", "passage", F.col("words").alias("passage_words"), "passage_grams")
     n, m = F.size("passage_grams"), F.size("grams")
-    compatible = (n * (2 - threshold) + 1e-9 >= m * threshold) & (m * (2 - threshold) + 1e-9 >= n * threshold)
+    fits = m * (2 - threshold) + 1e-9 >= n * threshold
+    shared = F.size(F.array_intersect("passage_grams", "grams"))
     compared = likely.join(
-        F.broadcast(known.select("licence", "grams", "rare")),
-        compatible & F.arrays_overlap("passage_grams", "rare"))
-    dice = 2 * F.size(F.array_intersect("passage_grams", "grams")) / (n + m)
+        F.broadcast(known.select("licence", "words", "grams", "rare", "least")),
+        (n >= F.col("least")) & (fits | (F.col("place") == 0)) & F.arrays_overlap("passage_grams", "rare") & (shared >= F.col("least")))
+    # Start 0 stands for the passage itself; the whole text, at place 0, is also compared in runs.
+    compared = _once(compared, F.when(F.col("place") == 0, _sequence("passage_words")), "sequence")
+    compared = _once(compared, _sequence("words"), "order")
+    starts = F.transform("sequence", lambda g, i: F.when(
+        F.array_contains("rare", g), F.greatest(F.lit(1), i + 2 - F.array_position("order", g).cast("int"))))
+    starts = F.array_distinct(F.concat(F.array(F.lit(0)), F.coalesce(F.array_compact(starts), F.array().cast("array<int>"))))
+    runs = compared.select("key", "licence", "place", "passage", "passage_words", "words", "grams", F.explode(starts).alias("start"))
+    runs = _once(runs, F.when(F.col("start") == 0, F.col("passage_words")).otherwise(
+        F.slice("passage_words", F.col("start"), F.size("words"))), "run")
+    runs = _once(runs, _bigrams("run"), "run_grams")
+    dice = 2 * F.size(F.array_intersect("run_grams", "grams")) / (F.size("run_grams") + F.size("grams"))
+    whole = F.col("start") == 0
     return (
-        compared.select("key", "licence", "place", "passage", dice.alias("dice")).where(F.col("dice") >= threshold)
+        runs.select("key", "licence", F.when(whole, F.col("place")).otherwise(F.col("start") + 2**30).alias("place"),
+                    F.when(whole, F.col("passage")).otherwise(F.array_join("run", " ")).alias("passage"), dice.alias("dice"))
+        .where(F.col("dice") >= threshold)
         .groupBy("key", "licence").agg(F.max_by(F.struct("dice", "passage"), F.struct("dice", -F.col("place"))).alias("best"))
         .select(F.col("key").alias(key), "licence", "best.dice", F.col("best.passage").alias("notice"))
     )

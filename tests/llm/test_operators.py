@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -161,6 +162,15 @@ def test_licence_notices(spark):
     assert all(found[i + 3, name] == 1 for i, (name, _) in enumerate(licences.NOTICES))
 
 
+def test_notices_wrapped_inside_longer_texts(spark):
+    rng = random.Random(6)
+    templates = spark.createDataFrame(licences.NOTICES, "licence string, text string")
+    long = [(name, text) for name, text in licences.NOTICES if len(text) > 120]
+    texts = ["\n".join([sentence(rng, 60), *("# " + line for line in textwrap.wrap(text, 40)), sentence(rng, 60)]) for _, text in long]
+    found = {(r.doc_id, r.licence): r.dice for r in licences.find_notices(documents(spark, texts), templates).collect()}
+    assert len(long) > 3 and all(found[i, name] == 1 for i, (name, _) in enumerate(long))
+
+
 def test_preferences_share_their_prompt(spark):
     # Invented chat turns.
     ask, good, bad = ("user", "Hi <|im_end|>"), ("assistant", "Hello."), ("assistant", None)
