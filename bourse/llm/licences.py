@@ -14,6 +14,7 @@ repeated rows count once per key; ties between templates are all reported.
 
 import math
 from collections import defaultdict
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +25,19 @@ THRESHOLD = 0.8
 # Template words held by one broadcast table.
 MAX_TEMPLATE_WORDS = 1_000_000
 
-# Short notices as the licences' publishers word them, by SPDX identifier.
+# Short notices and file headers as the licences' publishers word them, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
@@ -42,6 +46,15 @@ NOTICES = [
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
+# Licences whose full text is in the folder of licence texts, without copyright lines.
+FULL_TEXTS = ["Apache-2.0", "BSD-3-Clause", "GPL-3.0", "MIT", "MPL-2.0"]
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Licence and text of every short notice, header and full licence."""
+    folder = files("bourse.llm") / "licence_texts"
+    return NOTICES + [(name, (folder / f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS]
+
 
 def _sequence(words: str) -> Column:
     """Word bigrams in text order."""
@@ -121,5 +134,5 @@ def find_notices(docs: DataFrame, templates: DataFrame, threshold: float = THRES
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices of all documents."""
-    templates = spark.createDataFrame(NOTICES, "licence string, text string")
+    templates = spark.createDataFrame(known_texts(), "licence string, text string")
     return find_notices(read_table(spark, folder, "documents"), templates)

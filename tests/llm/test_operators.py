@@ -171,6 +171,19 @@ def test_notices_wrapped_inside_longer_texts(spark):
     assert len(long) > 3 and all(found[i, name] == 1 for i, (name, _) in enumerate(long))
 
 
+def test_full_licences_and_grants(spark):
+    templates = spark.createDataFrame(licences.known_texts(), "licence string, text string")
+    rng = random.Random(7)
+    full = licences.known_texts()[-len(licences.FULL_TEXTS):]
+    grant = next(text for name, text in full if name == "MIT").split("\n\n")[0]
+    texts = [f"{sentence(rng, 80)}\nCopyright (c) 2020 Some Body\n\n{text}\n{sentence(rng, 80)}" for _, text in full]
+    texts += [" ".join(t.split()) for t in texts] + [" ".join(grant.split()), grant]
+    names = [name for name, _ in full] * 2 + ["MIT", "MIT"]
+    rows = licences.find_notices(documents(spark, texts), templates).collect()
+    found = {(r.doc_id, r.licence): r.dice for r in rows}
+    assert all(found[i, name] > 0.95 for i, name in enumerate(names))
+
+
 def test_preferences_share_their_prompt(spark):
     # Invented chat turns.
     ask, good, bad = ("user", "Hi <|im_end|>"), ("assistant", "Hello."), ("assistant", None)
