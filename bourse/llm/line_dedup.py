@@ -10,8 +10,9 @@ Spark's edit distance, which computes only the band that the limit allows.
 A line stays in the document with the least key that has it, where it stands
 first.  Of lines within ``edits`` of each other, the one from the least key
 stays (in one document, the one with the lesser hash).  Lines of fewer than
-``least_characters`` always stay.  A document whose lines would all go is a
-copy of others and stays whole, for document-level deduplication to judge.
+``least_characters`` always stay.  A document that would keep none of its longer
+lines is a copy of others and stays whole, short lines included, for
+document-level deduplication to judge.
 
 NULL texts stay NULL and empty ones empty; rows with equal key and text are
 treated alike; a NULL key counts as the greatest.
@@ -104,12 +105,11 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     joined = docs.join(gone, (F.coalesce(docs[key].cast("long"), F.lit(_LAST)) == gone["_key"])
                        & (F.xxhash64(docs[text]) == gone["_digest"]), "left")
     split = F.split(text, "\n")
-    rest = F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"), lambda i: F.get("_lines", i)), "\n")
+    rest = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"), lambda i: F.get("_lines", i))
     cut = joined.select("*", F.explode(F.array(F.when(F.col("_gone").isNotNull(), split))).alias("_lines"))
     cut = cut.select("*", F.explode(F.array(F.when(F.col("_gone").isNotNull(), rest))).alias("_rest"))
-    changed = F.length(F.trim(F.coalesce("_rest", F.lit("")))) > 0
-    columns = [F.when(changed, F.col("_rest")).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns]
+    changed = F.exists("_rest", lambda line: (F.length(line) >= least_characters) & (F.trim(line) != ""))
+    columns = [F.when(changed, F.array_join("_rest", "\n")).otherwise(F.col(text)).alias(text) if c == text else F.col(c) for c in docs.columns]
     if removed:
         columns.append(F.when(changed, F.size("_gone")).otherwise(0).alias(removed))
     return cut.select(*columns)

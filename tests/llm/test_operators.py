@@ -140,6 +140,14 @@ def test_whole_copies_stay_for_document_deduplication(spark):
     assert {r.doc_id: r.gone for r in out} == {0: 1, 1: 0, 2: 0, None: 0}
 
 
+def test_copies_with_short_lines_stay_whole(spark):
+    text = "Title\na line that is long enough to count\nanother line that is quite long\nend"
+    out = line_dedup.remove_repeated_lines(documents(spark, [text, text, text + "\nand a line that nobody else has"]), removed="gone")
+    found = {r.doc_id: (r.text, r.gone) for r in out.collect()}
+    assert found[0] == found[1] == (text, 0)
+    assert found[2] == ("Title\nend\nand a line that nobody else has", 2)
+
+
 def test_benchmark_windows(spark):
     rng = random.Random(1)
     item = sentence(rng, 14)
