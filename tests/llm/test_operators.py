@@ -41,7 +41,9 @@ def test_tokens_equal_the_tokenizer(spark):
     assert bpe.encode(docs.limit(0), file, Workspace(spark)).count() == 0
 
 
-def test_overlap_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("family_rows", [1000, 3])
+def test_overlap_groups_equal_all_pairs(spark, monkeypatch, family_rows):
+    monkeypatch.setattr(overlap, "FAMILY_ROWS", family_rows)
     rng = random.Random(5)
     texts = ["one two three", "One two\tthree", "word"]
     for _ in range(12):
