@@ -41,6 +41,20 @@ def test_tokens_equal_the_tokenizer(spark):
     assert bpe.encode(docs.limit(0), file, Workspace(spark)).count() == 0
 
 
+def test_no_line_goes_for_one_that_goes(spark):
+    lines = ["a line of some length ...", "a line of some length ..xy", "a line of some length wzxy"]
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, [f"{t}\n{'xyz'[i] * 25}" for i, t in enumerate(lines)])).collect()}
+    assert [out[i].startswith(t) for i, t in enumerate(lines)] == [True, False, True]
+
+
+def test_versions_keep_the_lines_of_the_one_that_stays(spark):
+    shared, extra, other = "a line that several documents hold", "a line that only a version has", "the third document's own line"
+    rows = [(1, f"{shared}\n{other} too", 1), (2, f"{shared}\n{other} too\n{extra}", 1), (3, f"{extra}\n{shared}\n{other}", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, version long")
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs, version_of="version").collect()}
+    assert out == {1: rows[0][1], 2: f"{shared}\n{other} too", 3: f"{extra}\n{other}"}
+
+
 @pytest.mark.parametrize("family_rows", [1000, 3])
 def test_overlap_groups_equal_all_pairs(spark, monkeypatch, family_rows):
     monkeypatch.setattr(overlap, "FAMILY_ROWS", family_rows)
@@ -118,7 +132,9 @@ def within(a, b, edits):
     return row[-1] <= edits
 
 
-def test_repeated_and_near_lines_go(spark):
+@pytest.mark.parametrize("crowd", [32, 3])
+def test_repeated_and_near_lines_go(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     rng = random.Random(8)
     base = ["".join(rng.choice("abcdé ") for _ in range(30)) + "." for _ in range(12)]
     lines = []
@@ -131,9 +147,11 @@ def test_repeated_and_near_lines_go(spark):
     docs = documents(spark, [f"{a}\n{b}\nshort\nshort" for a, b in zip(lines, own, strict=True)])
     out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert out[None] is None and out[60] == "" and len(out) == 62
+    kept = []
     for i, line in enumerate(lines):
         assert out[i].endswith(f"{own[i]}\nshort\nshort")
-        assert out[i].startswith(line) == (not any(within(line, other, 2) for other in lines[:i]))
+        assert out[i].startswith(line) == (stays := not any(within(line, other, 2) for other in kept))
+        kept += [line] * stays
 
 
 def test_whole_copies_stay_for_document_deduplication(spark):
