@@ -24,5 +24,5 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int,
         .orderBy(F.xxhash64("_key"), "_key").limit(limit)
     )
     # At most ``limit`` rows of two numbers, so one side of this join is always small.
-    return docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(
-        F.col(text).cast("string").cast("binary").alias("text"), "label")
+    texts = docs.select(F.col(key).alias("_of"), F.col(text).cast("string").cast("binary").alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("_of") == F.col("_key")).select("text", "label")

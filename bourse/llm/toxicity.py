@@ -58,25 +58,32 @@ class WordTerms(dict):
         found: set[int] = set()
         for word in set((text or b"").translate(_LETTERS).split()):
             found.update(self[word])
-        return np.sort(np.fromiter(found, np.int64, len(found)))
+        return np.sort(np.fromiter(found, np.int32, len(found)))
 
 
 class FactorizationMachine:
     """Weights and pair factors of the terms that at least ``MIN_TEXTS`` training texts hold."""
 
     def __init__(self, texts: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS):
-        seen = np.bincount(np.concatenate([np.empty(0, np.int64), *texts]), minlength=2**TERM_BITS)
-        known = np.flatnonzero(seen >= MIN_TEXTS)
-        self.slots = np.full(2**TERM_BITS, -1, np.int32)
-        self.slots[known] = np.arange(len(known))
+        seen = np.zeros(2**TERM_BITS, np.int32)
+        for terms in texts:
+            seen[terms] += 1
+        self.known = known = np.flatnonzero(seen >= MIN_TEXTS).astype(np.int32)
         rng = np.random.default_rng(7)
         self.weight = np.zeros(len(known), np.float32)
         self.factor = rng.normal(0, 0.01, (len(known), FACTORS)).astype(np.float32)
         rate = (labels.sum() + 1) / (len(labels) + 2)
         self.bias = float(np.log(rate / (1 - rate)))
-        rows = [s[s >= 0] for s in (self.slots[t] for t in texts)]
+        slots = self.slots()
+        rows = [s[s >= 0] for s in (slots[t] for t in texts)]
         self._fit(rows, labels, epochs, rng)
 
+    def slots(self) -> np.ndarray:
+        """The place of each term among the known ones; -1 if it is not known."""
+        slots = np.full(2**TERM_BITS, -1, np.int32)
+        slots[self.known] = np.arange(len(self.known))
+        return slots
+
     def _fit(self, rows: list[np.ndarray], labels: np.ndarray, epochs: int, rng) -> None:
         """Mini-batches of the logistic loss.
 
@@ -141,8 +148,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = T
                 [pa.array(found, pa.list_(pa.int32())), batch.column("label")], ["terms", "label"])
 
     rows = training_rows(docs, labels, label, limit, key, text).mapInArrow(terms, "terms array<int>, label int").toArrow()
-    found = [np.asarray(t.values, np.int64) for t in rows["terms"]]
-    order = sorted(range(len(found)), key=lambda i: found[i].tobytes())  # not the order of arrival
+    lists = rows["terms"].combine_chunks()
+    terms_of, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+    found = [terms_of[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    # By content and not in order of arrival, and by short keys, since the driver holds all texts' terms.
+    order = sorted(range(len(found)), key=lambda i: (found[i][:32].tolist(), xxhash.xxh3_64_intdigest(found[i].tobytes())))
     return FactorizationMachine([found[i] for i in order], rows["label"].to_numpy()[order].astype(np.float64))
 
 
@@ -155,7 +165,7 @@ def score(docs: DataFrame, machine: FactorizationMachine, text: str = "text", ou
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        terms = WordTerms(model.slots)
+        terms = WordTerms(model.slots())
         for batch in batches:
             texts = batch.column(at).cast(pa.binary())
             scores = pa.array([model.score(terms.of(t.as_py())) for t in texts], pa.float64())
