@@ -23,14 +23,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that an earlier document has."""
-    return line_dedup.remove_repeated_lines(docs)
+    """Documents without the lines that another document keeps.
+
+    Near copies are found first: the next stage keeps one of each group, so that
+    one alone may push lines out of other documents, and its copies keep the
+    lines that they share with it and stay recognisable.
+    """
+    groups = overlap.overlap_groups(docs).where("doc_id != component_id")
+    copies = Workspace(spark, "versions").save(groups.groupBy("doc_id").agg(F.min("component_id").alias("_version")))
+    versions = docs.join(copies, "doc_id", "left").withColumn("_version", F.coalesce("_version", "doc_id"))
+    return line_dedup.remove_repeated_lines(versions, version_of="_version").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
-    groups = overlap.overlap_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the least id, any of several; a NULL id comes last."""
+    numbered = Workspace(spark, "numbered").save(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = numbered.select("_row", "doc_id").join(overlap.overlap_groups(numbered, key="_row"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"].alias("_row"))
+    copies = groups.join(first, "_row", "left_anti").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
