@@ -45,23 +45,20 @@ def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return base * number + longer, base + (rest >= parts - number).cast("int")
 
 
-def _places(length: Column, edits: int) -> Column:
-    """The segments of a line, then the substrings that can equal one of a line up to ``edits`` shorter."""
+def _places(length: Column, edits: int) -> list[tuple[Column, int, Column, Column]]:
+    """Length, number, start and size of a line's segments, then of the substrings that can equal a shorter line's."""
     found = []
     for shorter in range(edits + 1):
         for i in range(edits + 1):
             start, size = _segment(length - shorter, i, edits)
             # At most i edits stand before the segment and at most edits - i after it.
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                own = shorter == shift == 0
-                found.append((not own, F.struct(F.lit(own).alias("own"), (length - shorter).alias("length"), F.lit(i).alias("number"),
-                                                (start + shift).alias("start"), size.alias("size"))))
-    return F.array(*[place for _, place in sorted(found, key=lambda f: f[0])])
+                found.append((shorter != 0 or shift != 0, (length - shorter, i, start + shift, size)))
+    return [place for _, place in sorted(found, key=lambda f: f[0])]
 
 
-def _marks(line: Column, edits: int) -> Column:
-    return F.transform(_places(F.length(line), edits), lambda p: F.xxhash64(
-        p["length"], p["number"], F.substring(line, p["start"] + 1, p["size"])))
+def _marks(line: str, edits: int) -> Column:
+    return F.array(*[F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size)) for length, i, start, size in _places(F.length(line), edits)])
 
 
 def _company(entries: DataFrame) -> DataFrame:
@@ -80,17 +77,17 @@ def _lines(docs: DataFrame, key: str, text: str, version_of: str, least: int) ->
 
 def _near_pairs(lines: DataFrame, distinct: DataFrame, edits: int, workspace: Workspace) -> DataFrame:
     """``stays`` and ``goes``: lines within ``edits`` of each other, as structs of owner and id."""
-    entries = distinct.select("id", "owner", F.posexplode("marks").alias("at", "mark")).withColumn("own", F.col("at") <= edits)
+    entries = distinct.select("id", F.posexplode("marks").alias("at", "mark")).withColumn("own", F.col("at") <= edits)
     entries = workspace.save(_company(entries), "entries")
-    wanted = workspace.save(entries.select("id").distinct(), "wanted")
-    texts = workspace.save(lines.select(F.xxhash64("line").alias("id"), "line").join(wanted, "id").groupBy("id").agg(F.max("line").alias("line")), "texts")
+    wanted = workspace.save(entries.select("id").distinct().join(distinct.select("id", "owner"), "id"), "wanted")
+    texts = workspace.save(lines.select(F.xxhash64("line").alias("id"), "line").join(wanted, "id").groupBy("id", "owner").agg(F.max("line").alias("line")), "texts")
     entries = entries.join(texts, "id").withColumn("rest", F.col("line"))
     apart = entries.where(F.col("n") <= CROWD)
     for level in range(2):
-        place = F.get(_places(F.length("rest"), edits), F.col("at"))
+        place = F.get(F.array(*[F.struct(start.alias("start"), size.alias("size")) for _, _, start, size in _places(F.length("rest"), edits)]), F.col("at"))
         rest = F.concat(F.substring("rest", F.lit(1), place["start"]), F.substring("rest", place["start"] + place["size"] + 1, F.length("rest")))
         crowded = entries.where(F.col("n") > CROWD).select("id", "owner", "line", F.col("mark").alias("shared"), F.col("own").alias("was_own"), rest.alias("rest"))
-        again = crowded.select("id", "owner", "line", "rest", "shared", "was_own", F.posexplode(_marks(F.col("rest"), edits)).alias("at", "part"))
+        again = crowded.select("id", "owner", "line", "rest", "shared", "was_own", F.posexplode(_marks("rest", edits)).alias("at", "part"))
         own = F.col("was_own") & (F.col("at") <= edits)
         again = again.select("id", "owner", "at", F.xxhash64("shared", "part").alias("mark"), own.alias("own"), "line", "rest")
         entries = workspace.save(_company(again), f"entries-{level}")
@@ -126,7 +123,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     kept = Workspace(docs.sparkSession, "lines")
     with Workspace(docs.sparkSession, "line-segments") as scratch:
         distinct = scratch.save(
-            lines.select(F.xxhash64("line").alias("id"), F.when(F.col("key") == F.col("version"), F.col("key")).alias("key"), _marks(F.col("line"), edits).alias("marks"))
+            lines.select(F.xxhash64("line").alias("id"), F.when(F.col("key") == F.col("version"), F.col("key")).alias("key"), _marks("line", edits).alias("marks"))
             .groupBy("id").agg(F.min("key").alias("owner"), F.count("*").alias("times"), F.first("marks").alias("marks")), "distinct")
         near = scratch.save(_near_lines(_near_pairs(lines, distinct.where("owner is not null"), edits, scratch), scratch), "near")
         repeated = distinct.where("times > 1").select("id", "owner")
