@@ -34,6 +34,7 @@ from bourse.sources.files import read_table
 EDITS = 2
 LEAST_CHARACTERS = 20
 CROWD = 32  # entries of one segment above which lines must share another one
+BROADCAST_LINES = 2_000_000  # ids and owners of at most so many lines are sent to every executor
 _LAST = 2**63 - 1
 
 
@@ -61,10 +62,10 @@ def _marks(line: str, edits: int) -> Column:
     return F.array(*[F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size)) for length, i, start, size in _places(F.length(line), edits)])
 
 
-def _company(entries: DataFrame) -> DataFrame:
+def _company(entries: DataFrame, own: Column) -> DataFrame:
     """Entries whose mark a line has as its own and another line has too, with the number of entries."""
     same = Window.partitionBy("mark")
-    return entries.select("*", F.count("*").over(same).alias("n"), F.max("own").over(same).alias("any")).where("n > 1 and any").drop("any")
+    return entries.select("*", F.count("*").over(same).alias("n"), F.max(own).over(same).alias("any")).where("n > 1 and any").drop("any")
 
 
 def _lines(docs: DataFrame, key: str, text: str, version_of: str, least: int) -> DataFrame:
@@ -77,9 +78,12 @@ def _lines(docs: DataFrame, key: str, text: str, version_of: str, least: int) ->
 
 def _near_pairs(lines: DataFrame, distinct: DataFrame, edits: int, workspace: Workspace) -> DataFrame:
     """``stays`` and ``goes``: lines within ``edits`` of each other, as structs of owner and id."""
-    entries = distinct.select("id", F.posexplode("marks").alias("at", "mark")).withColumn("own", F.col("at") <= edits)
-    entries = workspace.save(_company(entries), "entries")
+    entries = distinct.select("id", F.posexplode("marks").alias("at", "mark"))
+    own = F.col("at") <= edits
+    entries = workspace.save(_company(entries, own).withColumn("own", own), "entries")
     wanted = workspace.save(entries.select("id").distinct().join(distinct.select("id", "owner"), "id"), "wanted")
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
     texts = workspace.save(lines.select(F.xxhash64("line").alias("id"), "line").join(wanted, "id").groupBy("id", "owner").agg(F.max("line").alias("line")), "texts")
     entries = entries.join(texts, "id").withColumn("rest", F.col("line"))
     apart = entries.where(F.col("n") <= CROWD)
@@ -90,7 +94,7 @@ def _near_pairs(lines: DataFrame, distinct: DataFrame, edits: int, workspace: Wo
         again = crowded.select("id", "owner", "line", "rest", "shared", "was_own", F.posexplode(_marks("rest", edits)).alias("at", "part"))
         own = F.col("was_own") & (F.col("at") <= edits)
         again = again.select("id", "owner", "at", F.xxhash64("shared", "part").alias("mark"), own.alias("own"), "line", "rest")
-        entries = workspace.save(_company(again), f"entries-{level}")
+        entries = workspace.save(_company(again, F.col("own")), f"entries-{level}")
         apart = apart.unionByName(entries if level else entries.where(F.col("n") <= CROWD))
     a = apart.where("own").select("mark", F.struct("owner", "id").alias("a"), F.col("line").alias("a_line"))
     b = apart.select("mark", F.struct("owner", "id").alias("b"), F.col("line").alias("b_line"))
