@@ -116,6 +116,17 @@ def _near_lines(pairs: DataFrame, workspace: Workspace) -> DataFrame:
         F.min("stays.owner").alias("near"), F.max("stays.owner").alias("near_last"))
 
 
+def line_versions(docs: DataFrame, key: str = "doc_id", text: str = "text", least_characters: int = LEAST_CHARACTERS,
+                  share: float = 0.5) -> DataFrame:
+    """``key`` and ``version`` of documents that have ``share`` of their longer lines' text from one document with a lesser key."""
+    lines = _lines(docs, key, text, key, least_characters).select("key", F.xxhash64("line").alias("id"), F.length("line").alias("length"))
+    owners = lines.groupBy("id").agg(F.min("key").alias("version"), F.max("key").alias("last")).where("version < last").drop("last")
+    taken = lines.join(owners, "id").where("version < key").groupBy("key", "version").agg(F.sum("length").alias("taken"))
+    most = taken.groupBy("key").agg(F.max("taken").alias("taken"), F.min_by("version", F.struct(-F.col("taken"), "version")).alias("version"))
+    total = lines.groupBy("key").agg(F.sum("length").alias("total"))
+    return most.join(total, "key").where((F.col("taken") >= share * F.col("total")) & (F.col("key") != _LAST)).select(F.col("key").alias(key), "version")
+
+
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edits: int = EDITS, least_characters: int = LEAST_CHARACTERS,
                           removed: str | None = None, version_of: str | None = None) -> DataFrame:
     """``docs`` without repeated lines; ``removed`` names a column for the number of lines taken out."""

@@ -11,6 +11,7 @@ NULL and empty texts have no terms and get the base rate's score; repeated
 rows are scored row by row; without labelled rows every score is 0.5.
 """
 
+import pickle
 import re
 from collections.abc import Iterator
 
@@ -137,8 +138,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = T
         key: str = "doc_id", text: str = "text") -> FactorizationMachine:
     """A machine fitted on at most ``limit`` labelled texts, none of them held out.
 
-    The executors hash the texts; only the term numbers of the ``limit`` texts
-    reach the driver.
+    The texts are hashed where they lie and one task fits the machine; only the
+    machine itself, a few megabytes, reaches the driver.
     """
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = WordTerms()
@@ -147,13 +148,18 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = T
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found, pa.list_(pa.int32())), batch.column("label")], ["terms", "label"])
 
-    rows = training_rows(docs, labels, label, limit, key, text).mapInArrow(terms, "terms array<int>, label int").toArrow()
-    lists = rows["terms"].combine_chunks()
-    terms_of, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-    found = [terms_of[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-    # By content and not in order of arrival, and by short keys, since the driver holds all texts' terms.
-    order = sorted(range(len(found)), key=lambda i: (found[i][:32].tolist(), xxhash.xxh3_64_intdigest(found[i].tobytes())))
-    return FactorizationMachine([found[i] for i in order], rows["label"].to_numpy()[order].astype(np.float64))
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, marks = [], []
+        for batch in batches:
+            found += [t.values.to_numpy() for t in batch.column("terms")]
+            marks += batch.column("label").to_pylist()
+        order = sorted(range(len(found)), key=lambda i: found[i].tobytes())  # not the order of arrival
+        machine = FactorizationMachine([found[i] for i in order], np.array(marks, np.float64)[order])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(machine)], pa.binary())], ["machine"])
+
+    hashed = training_rows(docs, labels, label, limit, key, text).mapInArrow(terms, "terms array<int>, label int")
+    row = hashed.repartition(1).mapInArrow(fitted, "machine binary").first()
+    return pickle.loads(row.machine) if row else FactorizationMachine([], np.empty(0))
 
 
 def score(docs: DataFrame, machine: FactorizationMachine, text: str = "text", output: str = "toxicity") -> DataFrame:
