@@ -25,13 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that another document keeps.
 
-    Near copies are found first: the next stage keeps one of each group, so that
-    one alone may push lines out of other documents, and its copies keep the
-    lines that they share with it and stay recognisable.
+    The next stage keeps one of each group of near copies.  So a document that
+    has most of its lines from an earlier one pushes no lines out of others, and
+    keeps those that it shares with that one, by which the next stage knows it.
     """
-    groups = overlap.overlap_groups(docs).where("doc_id != component_id")
-    copies = Workspace(spark, "versions").save(groups.groupBy("doc_id").agg(F.min("component_id").alias("_version")))
-    versions = docs.join(copies, "doc_id", "left").withColumn("_version", F.coalesce("_version", "doc_id"))
+    versions = Workspace(spark, "versions").save(line_dedup.line_versions(docs).withColumnRenamed("version", "_version"))
+    versions = docs.join(versions, "doc_id", "left").withColumn("_version", F.coalesce("_version", "doc_id"))
     return line_dedup.remove_repeated_lines(versions, version_of="_version").select(docs.columns)
 
 
