@@ -7,7 +7,7 @@ Parquet) and returns a DataFrame; nothing is collected to the driver.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import approx, growth, messages, monthly, quality, ranges, records, sectors
+from bourse.operators import approx, comparisons, growth, messages, monthly, quality, ranges, records, sectors
 from bourse.plans.stages import materialize
 from bourse.sources.files import read_table
 
@@ -261,3 +261,16 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return messages.message_round_trip(monthly_records(spark, folder))
+
+
+def sector_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.sector_price_index(monthly_records(spark, folder))
+
+
+def listing_market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.listing_market_beta(monthly_records(spark, folder))
+
+
+def monthly_record_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    published = messages.latest_records(messages.message_versions(message_log(spark, folder)))
+    return comparisons.reconcile_records(published, monthly_records(spark, folder))

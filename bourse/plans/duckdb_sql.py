@@ -527,7 +527,42 @@ SELECT o.company_code, o.company_name, o.trading_year, fm AS first_month, lm AS
 FROM o JOIN c ON o.company_code = c.company_code AND o.company_name = c.company_name
  AND o.trading_year = c.trading_year"""
 
+CLOSINGS = f"""{MONTHLY},
+closings AS (
+  SELECT DISTINCT sector, company_code, trading_year * 12 + trading_month - 1 AS p, close_c
+  FROM monthly WHERE trading_year IS NOT NULL AND trading_month IS NOT NULL AND close_c > 0
+)"""
+
+SECTOR_PRICE_INDEX_SQL = f"""WITH {CLOSINGS},
+months AS (
+  SELECT sector, p, count(*) AS tickers, lag(p) OVER (PARTITION BY sector ORDER BY p) AS q
+  FROM closings WHERE sector IS NOT NULL GROUP BY sector, p
+),
+links AS (
+  SELECT m.sector, m.p, count(*) AS common, sum(a.close_c)::DOUBLE / sum(b.close_c)::DOUBLE AS change
+  FROM months m JOIN closings a ON a.sector = m.sector AND a.p = m.p
+  JOIN closings b ON b.sector = m.sector AND b.p = m.q AND b.company_code = a.company_code
+  GROUP BY m.sector, m.p
+)
+SELECT m.sector, (m.p // 12)::INT AS trading_year, (m.p % 12 + 1)::INT AS trading_month, tickers,
+       coalesce(common, 0) AS common_tickers,
+       product(CASE WHEN q IS NULL THEN 100 ELSE coalesce(change, 1) END)
+         OVER (PARTITION BY m.sector ORDER BY m.p) AS index_value
+FROM months m LEFT JOIN links l ON l.sector = m.sector AND l.p = m.p"""
+
+LISTING_MARKET_BETA_SQL = f"""WITH {CLOSINGS},
+tickers AS (SELECT DISTINCT company_code, p, close_c FROM closings),
+returns AS (
+  SELECT a.company_code, a.p, a.close_c::DOUBLE / b.close_c::DOUBLE - 1 AS gain
+  FROM tickers a JOIN tickers b ON a.company_code = b.company_code AND a.p = b.p + 1
+),
+market AS (SELECT p, avg(gain) AS market FROM returns GROUP BY p)
+SELECT company_code, count(*) AS months,
+       CASE WHEN count(*) > 1 AND min(market) < max(market) THEN regr_slope(gain, market) END AS beta
+FROM returns JOIN market USING (p) GROUP BY company_code"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "listing_market_beta": LISTING_MARKET_BETA_SQL,
     "listing_yearly_returns": LISTING_YEARLY_RETURNS_SQL,
     "yearly_trading_range": YEARLY_TRADING_RANGE_SQL,
     "sector_rolling_growth": SECTOR_ROLLING_GROWTH_SQL,
