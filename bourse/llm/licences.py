@@ -35,25 +35,41 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    # This sentence opens both licences.
+    ("BSD-2-Clause OR BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
 ]
+# How the headers of these GNU licences go on, by the name that the licence has in them.
+GNU_HEADERS = {"GPL-2.0": "GNU General Public License", "LGPL-2.1": "GNU Lesser General Public License",
+               "LGPL-3.0": "GNU Lesser General Public License", "AGPL-3.0": "GNU Affero General Public License"}
+GNU_WARRANTY = ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+                "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details. You should have received a copy of the {0} "
+                "along with this program. If not, see <https://www.gnu.org/licenses/>.")
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 # Licences whose full text is in the folder of licence texts, without copyright lines.
-FULL_TEXTS = ["Apache-2.0", "BSD-3-Clause", "GPL-3.0", "MIT", "MPL-2.0"]
+FULL_TEXTS = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MIT", "MPL-2.0"]
 
 
 def known_texts() -> list[tuple[str, str]]:
     """Licence and text of every short notice, header and full licence."""
     folder = files("bourse.llm") / "licence_texts"
-    return NOTICES + [(name, (folder / f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS]
+    headers = [(name, f"{text} {GNU_WARRANTY.format(GNU_HEADERS[name])}") for name, text in NOTICES if name in GNU_HEADERS]
+    return NOTICES + headers + [(name, (folder / f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS]
 
 
 def _sequence(words: str) -> Column:
@@ -72,13 +88,24 @@ def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _family(licence: Column) -> Column:
+    """Licences whose texts resemble each other: all versions of a name, and the GNU licences."""
+    return F.when(licence.contains("GPL"), "GPL").otherwise(F.split(licence, "-")[0])
+
+
+def _dice(a: Column, b: Column) -> Column:
+    return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+
+
 def find_notices(docs: DataFrame, templates: DataFrame, threshold: float = THRESHOLD,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``licence``, ``dice`` and ``notice`` for each licence that a text holds.
 
     ``templates`` has columns ``licence`` and ``text``.  Per key and licence the
     best passage is returned, the first in text order among equals.  A notice
-    found only as a run across lines is given as its lower-case words.
+    found only as a run across lines is given as its lower-case words.  A passage
+    counts only for the licence that it resembles most among those with similar
+    texts; equals are all reported.
     """
     known = _once(_once(templates.where("text is not null"), _words(F.col("text")), "words"),
                   _bigrams("words"), "grams").where(F.size("grams") > 0)
@@ -121,12 +148,14 @@ def find_notices(docs: DataFrame, templates: DataFrame, threshold: float = THRES
     runs = _once(runs, F.when(F.col("start") == 0, F.col("passage_words")).otherwise(
         F.slice("passage_words", F.col("start"), F.size("words"))), "run")
     runs = _once(runs, _bigrams("run"), "run_grams")
-    dice = 2 * F.size(F.array_intersect("run_grams", "grams")) / (F.size("run_grams") + F.size("grams"))
     whole = F.col("start") == 0
+    rivals = known.groupBy(_family(F.col("licence")).alias("family")).agg(F.collect_list(F.struct("licence", "grams")).alias("rivals"))
+    matched = _once(runs, _dice(F.col("run_grams"), F.col("grams")), "dice").where(F.col("dice") >= threshold)
+    matched = matched.withColumn("family", _family(F.col("licence"))).join(F.broadcast(rivals), "family").where(F.forall(
+        "rivals", lambda r: (r["licence"] == F.col("licence")) | (_dice(r["grams"], F.col("run_grams")) <= F.col("dice"))))
     return (
-        runs.select("key", "licence", F.when(whole, F.col("place")).otherwise(F.col("start") + 2**30).alias("place"),
-                    F.when(whole, F.col("passage")).otherwise(F.array_join("run", " ")).alias("passage"), dice.alias("dice"))
-        .where(F.col("dice") >= threshold)
+        matched.select("key", "licence", F.when(whole, F.col("place")).otherwise(F.col("start") + 2**30).alias("place"),
+                    F.when(whole, F.col("passage")).otherwise(F.array_join("run", " ")).alias("passage"), "dice")
         .groupBy("key", "licence").agg(F.max_by(F.struct("dice", "passage"), F.struct("dice", -F.col("place"))).alias("best"))
         .select(F.col("key").alias(key), "licence", "best.dice", F.col("best.passage").alias("notice"))
     )

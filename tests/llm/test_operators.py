@@ -253,3 +253,19 @@ def test_classifiers_on_held_out_rows(spark, module, marked):
     assert len(right) > 50 and sum(right) / len(right) > 0.95
     assert all(0 <= r.score <= 1 for r in held)
     assert {r.score for r in module.score(docs, module.fit(docs, labels.limit(0)), output="score").collect()} == {0.5}
+
+
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+           "Software Foundation, either version {} of the License, or (at your option) any later version.\n" + licences.GNU_WARRANTY.replace("{0}", "{{0}}"))
+    texts = {
+        "LGPL-3.0": gnu.format("Lesser General Public License", 3).replace("{0}", "GNU Lesser General Public License"),
+        "AGPL-3.0": gnu.format("Affero General Public License", 3).replace("{0}", "GNU Affero General Public License"),
+        "GPL-2.0": gnu.format("General Public License", 2).replace("{0}", "GNU General Public License"),
+        "GPL-3.0": gnu.format("General Public License", 3).replace("{0}", "GNU General Public License"),
+        "BSD-2-Clause OR BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    templates = spark.createDataFrame(licences.known_texts(), "licence string, text string")
+    found = licences.find_notices(documents(spark, list(texts.values())), templates).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(texts))
