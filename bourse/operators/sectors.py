@@ -5,7 +5,7 @@ means, so the monthly rows are read once per report instead of once per
 month side.  The best and worst years keep every tied year.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -14,9 +14,19 @@ from bourse.functions.numeric import INPUT_PLACES, mean_half_up, percent_change,
 SECTOR_KEYS = ["sector", "trading_year"]
 
 
-def _month_means(records: DataFrame, input_places: int) -> DataFrame:
+def _boundary_means(input_places: int) -> list[Column]:
+    """Mean January opening and December closing of a group, and whether it has such rows."""
     january = F.col("trading_month") == 1
     december = F.col("trading_month") == 12
+    return [
+        mean_half_up(F.when(january, F.col("opening")), input_places=input_places).alias("jan_opening"),
+        mean_half_up(F.when(december, F.col("closing")), input_places=input_places).alias("dec_closing"),
+        F.bool_or(january).alias("has_january"),
+        F.bool_or(december).alias("has_december"),
+    ]
+
+
+def _month_means(records: DataFrame, input_places: int) -> DataFrame:
     return (
         records.where(
             F.col("sector").isNotNull()
@@ -24,19 +34,30 @@ def _month_means(records: DataFrame, input_places: int) -> DataFrame:
             & F.col("trading_month").isin(1, 12)
         )
         .groupBy(*SECTOR_KEYS)
-        .agg(
-            mean_half_up(F.when(january, F.col("opening")), input_places=input_places).alias(
-                "jan_opening"
-            ),
-            mean_half_up(F.when(december, F.col("closing")), input_places=input_places).alias(
-                "dec_closing"
-            ),
-            F.bool_or(january).alias("has_january"),
-            F.bool_or(december).alias("has_december"),
-        )
+        .agg(*_boundary_means(input_places))
     )
 
 
+def industry_growth_report(records: DataFrame, input_places: int = INPUT_PLACES) -> DataFrame:
+    """Yearly growth per sub-industry, per sector and for the whole market, from one aggregation.
+
+    ``level`` says what a row covers, since listings without a sector or
+    sub-industry form groups of their own.  Each level is computed from its own
+    rows, and only years with a January and a December row are reported.
+    """
+    by_industry, by_sector, by_year = ["sector", "sub_industry", "trading_year"], SECTOR_KEYS, ["trading_year"]
+    means = (
+        records.where(F.col("trading_year").isNotNull() & F.col("trading_month").isin(1, 12))
+        .groupingSets([by_industry, by_sector, by_year], *by_industry)
+        .agg(*_boundary_means(input_places), F.grouping("sector").alias("_all"), F.grouping("sub_industry").alias("_total"))
+        .where("has_january and has_december")
+    )
+    level = F.when(F.col("_all") == 1, "market").when(F.col("_total") == 1, "sector").otherwise("sub_industry")
+    growth = (F.col("dec_closing") - F.col("jan_opening")).cast(DecimalType(38, 2))
+    return means.select(level.alias("level"), *by_industry, to_double(F.col("jan_opening")).alias("jan_opening"),
+                        to_double(F.col("dec_closing")).alias("dec_closing"), to_double(growth).alias("growth"))
+
+
 def sector_month_average(records: DataFrame, input_places: int = INPUT_PLACES) -> DataFrame:
     """Per sector and year: mean January opening and mean December closing."""
     return _month_means(records, input_places).select(

@@ -274,3 +274,7 @@ def listing_market_beta(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_record_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     published = messages.latest_records(messages.message_versions(message_log(spark, folder)))
     return comparisons.reconcile_records(published, monthly_records(spark, folder))
+
+
+def industry_growth_report(spark: SparkSession, folder: str) -> DataFrame:
+    return sectors.industry_growth_report(monthly_records(spark, folder))

@@ -561,7 +561,27 @@ SELECT company_code, count(*) AS months,
        CASE WHEN count(*) > 1 AND min(market) < max(market) THEN regr_slope(gain, market) END AS beta
 FROM returns JOIN market USING (p) GROUP BY company_code"""
 
+def _level_growth(level: str, columns: str, keys: str) -> str:
+    jan, dec = "FILTER (WHERE trading_month = 1)", "FILTER (WHERE trading_month = 12)"
+    return f"""SELECT '{level}' AS level, {columns}, trading_year,
+  {_half_up(f"(sum(open_c) {jan})", f"count(open_c) {jan}")} AS jan_c,
+  {_half_up(f"(sum(close_c) {dec})", f"count(close_c) {dec}")} AS dec_c
+FROM monthly WHERE trading_year IS NOT NULL GROUP BY {keys}
+HAVING count(*) {jan} > 0 AND count(*) {dec} > 0"""
+
+
+INDUSTRY_GROWTH_REPORT_SQL = f"""WITH {MONTHLY},
+levels AS (
+  {_level_growth("sub_industry", "sector, sub_industry", "sector, sub_industry, trading_year")}
+  UNION ALL {_level_growth("sector", "sector, NULL", "sector, trading_year")}
+  UNION ALL {_level_growth("market", "NULL, NULL", "trading_year")}
+)
+SELECT level, sector, sub_industry, trading_year, jan_c::DOUBLE / 100 AS jan_opening,
+       dec_c::DOUBLE / 100 AS dec_closing, (dec_c - jan_c)::DOUBLE / 100 AS growth
+FROM levels"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "industry_growth_report": INDUSTRY_GROWTH_REPORT_SQL,
     "listing_market_beta": LISTING_MARKET_BETA_SQL,
     "listing_yearly_returns": LISTING_YEARLY_RETURNS_SQL,
     "yearly_trading_range": YEARLY_TRADING_RANGE_SQL,

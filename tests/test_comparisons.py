@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from bourse.operators import comparisons
+from bourse.operators import comparisons, sectors
 from bourse.plans import batch
 from bourse.plans.duckdb_sql import SECTOR_PRICE_INDEX_SQL
 from bourse.plans.ingest import ingest_daily_quotes
@@ -39,6 +39,13 @@ def test_index_equals_sql(spark, folder):
     assert [r[5] for r in found] == pytest.approx([r[5] for r in sorted(wanted)])
 
 
+def test_missing_industries_are_no_subtotals(spark):
+    rows = [("s", "A", 2020, 1, 1.0), ("s", "A", 2020, 12, 3.0), (None, "B", 2020, 1, 1.0), (None, "B", 2020, 12, 6.0), ("t", "C", 2020, 12, 9.0)]
+    found = {tuple(r)[:4]: r.growth for r in sectors.industry_growth_report(records(spark, rows)).collect()}
+    assert found == {("sub_industry", "s", "y", 2020): 2.0, ("sub_industry", None, "y", 2020): 5.0, ("sector", "s", None, 2020): 2.0,
+                     ("sector", None, None, 2020): 5.0, ("market", None, None, 2020): 5.0}
+
+
 def test_beta_equals_a_least_squares_fit(spark):
     rng = np.random.default_rng(1)
     prices = {c: np.cumprod(1 + rng.normal(0, 0.1, 12)) * 50 for c in "ABC"}
