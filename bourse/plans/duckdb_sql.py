@@ -580,7 +580,35 @@ SELECT level, sector, sub_industry, trading_year, jan_c::DOUBLE / 100 AS jan_ope
        dec_c::DOUBLE / 100 AS dec_closing, (dec_c - jan_c)::DOUBLE / 100 AS growth
 FROM levels"""
 
+MEASURE_CENTS = {"opening": "open_c", "closing": "close_c", "low": "low_c", "high": "high_c", "volume": "volume_c"}
+DIFFERING = ", ".join(
+    f"CASE WHEN NOT coalesce(round({m}::DECIMAL(30,10), 2) * 100 = {c}, {m} IS NULL AND {c} IS NULL) THEN '{m}' END"
+    for m, c in MEASURE_CENTS.items())
+
+MONTHLY_RECORD_RECONCILIATION_SQL = f"""WITH {MESSAGES}, {MONTHLY},
+published AS (
+  SELECT company_code, trading_year, trading_month, opening, closing, low, high, volume, 1 AS p,
+         row_number() OVER (PARTITION BY company_code, trading_year, trading_month
+                            ORDER BY m.timestamp DESC, m.partition DESC, m."offset" DESC) AS place
+  FROM decoded d JOIN quote_messages m ON d.partition = m.partition AND d."offset" = m."offset"
+  WHERE company_code IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT NULL
+),
+computed AS (
+  SELECT DISTINCT company_code, trading_year, trading_month, {", ".join(MEASURE_CENTS.values())}, 1 AS c
+  FROM monthly WHERE trading_year IS NOT NULL AND trading_month IS NOT NULL
+),
+compared AS (
+  SELECT company_code, trading_year, trading_month, p, c, list_filter([{DIFFERING}], lambda x: x IS NOT NULL) AS found
+  FROM (SELECT * FROM published WHERE place = 1) FULL JOIN computed USING (company_code, trading_year, trading_month)
+)
+SELECT company_code, trading_year, trading_month,
+       CASE WHEN c IS NULL THEN 'only_published' WHEN p IS NULL THEN 'only_computed'
+            WHEN len(found) = 0 THEN 'equal' ELSE 'different' END AS status,
+       CASE WHEN c IS NULL OR p IS NULL THEN []::VARCHAR[] ELSE found END AS differing
+FROM compared"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "monthly_record_reconciliation": MONTHLY_RECORD_RECONCILIATION_SQL,
     "industry_growth_report": INDUSTRY_GROWTH_REPORT_SQL,
     "listing_market_beta": LISTING_MARKET_BETA_SQL,
     "listing_yearly_returns": LISTING_YEARLY_RETURNS_SQL,
