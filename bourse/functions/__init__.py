@@ -2,6 +2,7 @@
 
 from bourse.functions.dates import is_valid_trading_date, parse_trading_date
 from bourse.functions.numeric import (
+    difference,
     exact,
     mean_half_up,
     percent_change,
@@ -20,6 +21,7 @@ from bourse.functions.text import first_location, headquarters_city
 __all__ = [
     "decode_records",
     "decode_with_schema",
+    "difference",
     "encode_record",
     "exact",
     "first_location",

@@ -14,6 +14,10 @@ which Catalyst neither inlines into later expressions nor moves filters below.
 Spark's parser stops at the end of the first JSON value.  The text is therefore
 parsed as the first element of an array that this module closes itself, so
 text after the object makes the array malformed or too long.
+
+Of a key that an object holds more than once, the last value counts, as in
+most JSON readers.  Spark does so under a session setting, which
+``with_json_doc`` switches on; it bears on VARIANT parsing alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +35,7 @@ _END = "end of record"
 
 
 def parse_json_text(text: Column) -> Column:
-    """Text and an end mark as a VARIANT array; NULL for invalid JSON (including duplicate keys)."""
+    """Text and an end mark as a VARIANT array; NULL for invalid JSON."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
@@ -42,6 +46,7 @@ def is_json_object(parsed: Column) -> Column:
 
 def with_json_doc(df: DataFrame, text: Column) -> DataFrame:
     """Add the parsed text (``_doc``) and whether it is one JSON object (``_is_object``)."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     parsed = df.select("*", F.explode(F.array(parse_json_text(text))).alias("_parsed"))
     alone = (F.try_variant_get("_parsed", "$[1]", "string") == _END) & F.variant_get(
         "_parsed", "$[2]", "variant"

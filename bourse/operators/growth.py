@@ -15,7 +15,7 @@ back to the monthly rows is needed.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.numeric import exact, percent_change, to_double
+from bourse.functions.numeric import mean_half_up, percent_change
 from bourse.functions.text import headquarters_city
 
 LISTING_KEYS = ["company_code", "company_name"]
@@ -108,9 +108,7 @@ def _growth_columns(periods: DataFrame) -> DataFrame:
         *LISTING_KEYS,
         F.col("first_opening").alias("start_opening"),
         F.col("last_closing").alias("end_closing"),
-        to_double(
-            percent_change(exact("first_opening"), exact("last_closing"))
-        ).alias("growth_percent"),
+        percent_change("first_opening", "last_closing").alias("growth_percent"),
     )
 
 
@@ -262,7 +260,7 @@ def listing_yearly_returns(records: DataFrame) -> DataFrame:
         "last_month",
         "opening",
         "closing",
-        to_double(percent_change(exact("opening"), exact("closing"))).alias("growth_percent"),
+        percent_change("opening", "closing").alias("growth_percent"),
     )
 
 
@@ -288,12 +286,46 @@ def listing_monthly_returns(records: DataFrame) -> DataFrame:
         "trading_month",
         "closing",
         "previous_closing",
-        to_double(percent_change(exact("previous_closing"), exact("closing"))).alias(
-            "return_percent"
-        ),
+        percent_change("previous_closing", "closing").alias("return_percent"),
     )
 
 
+def listing_yearly_volatility(records: DataFrame) -> DataFrame:
+    """Per named listing and year: the sample standard deviation of its monthly returns, in percentage points.
+
+    A month's return is measured from the listing's previous month with a
+    closing, also across a gap or a change of year, and is missing for the
+    first month and after a zero.  Fewer than two returns have no spread.
+    """
+    months = records.where(F.col("company_name").isNotNull() & _dated() & F.col("closing").isNotNull()).select(
+        *LISTING_KEYS, "trading_year", "trading_month", "closing").distinct()
+    previous = F.lag("closing").over(Window.partitionBy(*LISTING_KEYS).orderBy("trading_year", "trading_month"))
+    gain = (F.col("closing") - F.col("previous")) * 100 / F.nullif("previous", F.lit(0.0))
+    spread = F.when(F.min("gain") == F.max("gain"), 0.0).otherwise(F.stddev_samp("gain"))
+    return months.withColumn("previous", previous).withColumn("gain", gain).groupBy(*LISTING_KEYS, "trading_year").agg(
+        F.count("gain").alias("returns"), F.when(F.count("gain") > 1, spread).alias("volatility"))
+
+
+def top_growth_follow_up(records: DataFrame, n: int = 10) -> DataFrame:
+    """Per year: how the previous year's ``n`` fastest-growing tickers did, beside all tickers.
+
+    A ticker's growth in a year runs from the opening of its first month in it
+    to the closing of its last.  Only picks with a growth in the following year
+    count in their mean.
+    """
+    yearly = records.where(_dated()).groupBy("company_code", "trading_year").agg(
+        percent_change(F.min_by("opening", "trading_month"), F.max_by("closing", "trading_month")).alias("growth")).where("growth is not null")
+    best = Window.partitionBy("trading_year").orderBy(F.desc("growth"), "company_code")
+    # Spark keeps only the first n rows of a year in each task before it shuffles for this rank.
+    picked = yearly.withColumn("place", F.row_number().over(best)).where(F.col("place") <= n).select(
+        "company_code", (F.col("trading_year") + 1).alias("trading_year"), F.lit(True).alias("picked"))
+    picks = picked.groupBy("trading_year").agg(F.count("*").cast("int").alias("picks"))
+    followed = yearly.join(picked, ["company_code", "trading_year"], "left").groupBy("trading_year").agg(
+        F.count("picked").cast("int").alias("followed"), mean_half_up(F.when(F.col("picked"), F.col("growth"))).alias("picks_growth"),
+        mean_half_up("growth").alias("all_growth"))
+    return followed.join(picks, "trading_year").select("trading_year", "picks", "followed", "picks_growth", "all_growth")
+
+
 def listing_drawdown(records: DataFrame) -> DataFrame:
     """Per named listing: the largest fall of the monthly mean closing from a prior peak.
 
@@ -315,7 +347,7 @@ def listing_drawdown(records: DataFrame) -> DataFrame:
     w = Window.partitionBy(*LISTING_KEYS).orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
     peak = F.max(F.struct(F.col("closing"), (-F.col("_p")).alias("_neg"))).over(w)
     with_peak = months.withColumn("_peak", peak)
-    drawdown = percent_change(exact("_peak.closing"), exact("closing"))
+    drawdown = percent_change("_peak.closing", "closing")
     worst = with_peak.groupBy(*LISTING_KEYS).agg(
         F.min(
             F.struct(drawdown.alias("dd"), F.col("_p").alias("p"), (-F.col("_peak._neg")).alias("peak_p"))
@@ -327,5 +359,5 @@ def listing_drawdown(records: DataFrame) -> DataFrame:
         _period_month(F.col("_w.peak_p") + 1).alias("peak_month"),
         _period_year(F.col("_w.p") + 1).alias("trough_year"),
         _period_month(F.col("_w.p") + 1).alias("trough_month"),
-        to_double(F.col("_w.dd")).alias("drawdown_percent"),
+        F.col("_w.dd").alias("drawdown_percent"),
     )

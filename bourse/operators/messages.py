@@ -1,6 +1,6 @@
 """Keyed messages carrying monthly records: decode, encode, quarantine, upsert."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.records import IS_OBJECT, decode_records, encode_record, with_json_doc
@@ -134,6 +134,28 @@ def _earlier_max_timestamp(messages: DataFrame, block: int) -> DataFrame:
     )
 
 
+# A message is late when it is older than an earlier one of its partition by more than this.
+LATE_MICROS = 7 * 86_400_000_000
+
+
+def week_start(day: Column) -> Column:
+    """The Monday on or before a day given as days since 1970-01-01 (a Thursday), in UTC."""
+    return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
+
+
+def weekly_message_counts(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Messages per week of their own timestamp, with late ones counted apart.
+
+    Late means more than 168 hours before the greatest timestamp at a lower
+    offset of the partition.  The streaming form is in ``bourse.streaming.volumes``.
+    """
+    at = F.unix_micros("timestamp")
+    late = F.coalesce(at < F.unix_micros("_earlier_max") - LATE_MICROS, F.lit(False))
+    timed = _earlier_max_timestamp(messages.select("topic", "partition", "offset", "timestamp"), block)
+    return timed.groupBy(week_start(F.floor(at / 86_400_000_000)).alias("week_start")).agg(
+        F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
+
+
 def message_delivery_audit(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Per topic partition: delivery defects of a message log, counted.
 

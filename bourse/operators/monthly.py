@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.functions.dates import parse_trading_date
-from bourse.functions.numeric import mean_half_up, to_double
+from bourse.functions.numeric import mean_half_up
 from bourse.functions.text import headquarters_city
 from bourse.schemas import MONTHLY_COLUMNS, PRICE_COLUMNS
 
@@ -31,7 +31,7 @@ def monthly_price_averages(quotes: DataFrame) -> DataFrame:
     return (
         with_trading_period(quotes)
         .groupBy(*MONTHLY_KEYS)
-        .agg(*[to_double(mean_half_up(c)).alias(c) for c in PRICE_COLUMNS])
+        .agg(*[mean_half_up(c).alias(c) for c in PRICE_COLUMNS])
     )
 
 

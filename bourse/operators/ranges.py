@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from bourse.functions.dates import parse_trading_date
-from bourse.functions.numeric import exact, percent_change, to_double
+from bourse.functions.numeric import exact, percent_change
 
 # Days since 0001-01-01 stay below this for any four-digit year, so a key of
 # price * DAY_SLOTS * 10**6 + day orders by price first and then by day.
 DAY_SLOTS = 10**7
+KEY_LIMIT = 9e18
 
 
 def _price(col: str) -> Column:
@@ -21,7 +22,9 @@ def _price(col: str) -> Column:
 
 def _first_day_key(price: Column, day_number: Column) -> Column:
     scale = F.lit(DAY_SLOTS * 10**6).cast(DecimalType(20, 0))
-    return exact(price) * scale + day_number
+    # Conditions rather than least and greatest, which would turn a missing price into a limit.
+    held = F.when(price >= KEY_LIMIT, KEY_LIMIT).when(price <= -KEY_LIMIT, -KEY_LIMIT).otherwise(price)
+    return exact(held) * scale + day_number
 
 
 def yearly_trading_range(quotes: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def yearly_trading_range(quotes: DataFrame) -> DataFrame:
     One hash aggregation: the first day is a ``min_by`` over a decimal key of
     price and day, so partial aggregates combine map-side and a ticker with a
     third of all rows ships one partial row per task.  The key holds prices
-    below 10**19 in magnitude; larger ones overflow it.
+    below ``KEY_LIMIT`` in magnitude; among larger ones the earliest day counts.
     """
     day = parse_trading_date("trading_date")
     dated = quotes.select(
@@ -56,7 +59,5 @@ def yearly_trading_range(quotes: DataFrame) -> DataFrame:
         "low_date",
         F.col("_year_high").alias("year_high"),
         "high_date",
-        to_double(percent_change(exact("_year_low"), exact("_year_high"))).alias(
-            "range_percent"
-        ),
+        percent_change("_year_low", "_year_high").alias("range_percent"),
     )

@@ -12,7 +12,7 @@ side and class can take part in a top-``k`` pair.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.numeric import exact, percent_change, to_double
+from bourse.functions.numeric import percent_change
 from bourse.functions.records import IS_OBJECT, decode_records, with_json_doc
 from bourse.operators.growth import (
     LISTING_KEYS,
@@ -24,15 +24,10 @@ from bourse.operators.sectors import sector_yearly_growth
 
 # Feed numbers are taken as decimals to this many places ("as written").
 FEED_PLACES = 10
-# Growth compares prices as whole units of this many places, so that very small ones count too; 38 digits
-# leave room for prices up to 10^20.
+# Growth compares prices as whole units of this many places.
 GROWTH_PLACES = 12
 
 
-def _growth_units(price: str) -> Column:
-    return (exact(price, GROWTH_PLACES) * F.lit(10**GROWTH_PLACES).cast("decimal(13,0)")).cast("decimal(38,0)")
-
-
 def is_blank(text: Column) -> Column:
     """Empty or only spaces."""
     return F.trim(text) == ""
@@ -192,7 +187,7 @@ def record_growth_candidates(records: DataFrame, k: int) -> DataFrame:
     # can be in a top k.
     return pairs.select(
         *LISTING_KEYS,
-        to_double(percent_change(_growth_units("opening"), _growth_units("closing"))).alias("growth_percent"),
+        percent_change("opening", "closing", GROWTH_PLACES).alias("growth_percent"),
         F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
     ).drop("_copy")
 

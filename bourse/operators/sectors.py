@@ -7,9 +7,8 @@ month side.  The best and worst years keep every tied year.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from bourse.functions.numeric import INPUT_PLACES, mean_half_up, percent_change, to_double
+from bourse.functions.numeric import INPUT_PLACES, difference, mean_half_up, percent_change
 
 SECTOR_KEYS = ["sector", "trading_year"]
 
@@ -53,18 +52,13 @@ def industry_growth_report(records: DataFrame, input_places: int = INPUT_PLACES)
         .where("has_january and has_december")
     )
     level = F.when(F.col("_all") == 1, "market").when(F.col("_total") == 1, "sector").otherwise("sub_industry")
-    growth = (F.col("dec_closing") - F.col("jan_opening")).cast(DecimalType(38, 2))
-    return means.select(level.alias("level"), *by_industry, to_double(F.col("jan_opening")).alias("jan_opening"),
-                        to_double(F.col("dec_closing")).alias("dec_closing"), to_double(growth).alias("growth"))
+    return means.select(level.alias("level"), *by_industry, "jan_opening", "dec_closing",
+                        difference("jan_opening", "dec_closing").alias("growth"))
 
 
 def sector_month_average(records: DataFrame, input_places: int = INPUT_PLACES) -> DataFrame:
     """Per sector and year: mean January opening and mean December closing."""
-    return _month_means(records, input_places).select(
-        *SECTOR_KEYS,
-        to_double(F.col("jan_opening")).alias("jan_opening"),
-        to_double(F.col("dec_closing")).alias("dec_closing"),
-    )
+    return _month_means(records, input_places).select(*SECTOR_KEYS, "jan_opening", "dec_closing")
 
 
 def sector_yearly_growth(records: DataFrame, input_places: int = INPUT_PLACES) -> DataFrame:
@@ -76,8 +70,7 @@ def sector_yearly_growth(records: DataFrame, input_places: int = INPUT_PLACES) -
     means = _month_means(records, input_places).where(
         F.col("has_january") & F.col("has_december")
     )
-    growth = (F.col("dec_closing") - F.col("jan_opening")).cast(DecimalType(38, 2))
-    return means.select(*SECTOR_KEYS, to_double(growth).alias("growth"))
+    return means.select(*SECTOR_KEYS, difference("jan_opening", "dec_closing").alias("growth"))
 
 
 def sector_growth_extremes(growth: DataFrame) -> DataFrame:
@@ -151,11 +144,9 @@ def sector_growth_percent(records: DataFrame, input_places: int = INPUT_PLACES)
     )
     return means.select(
         *SECTOR_KEYS,
-        to_double(F.col("jan_opening")).alias("jan_opening"),
-        to_double(F.col("dec_closing")).alias("dec_closing"),
-        to_double(percent_change(F.col("jan_opening"), F.col("dec_closing"))).alias(
-            "growth_percent"
-        ),
+        "jan_opening",
+        "dec_closing",
+        percent_change("jan_opening", "dec_closing").alias("growth_percent"),
     )
 
 
@@ -216,11 +207,10 @@ def sector_rolling_growth(records: DataFrame, input_places: int = INPUT_PLACES)
     )
     year_earlier = Window.partitionBy("sector").orderBy("_p").rangeBetween(-12, -12)
     rolled = months.withColumn("_earlier", F.max("_closing").over(year_earlier))
-    change = (F.col("_closing") - F.col("_earlier")).cast(DecimalType(38, 2))
     return rolled.select(
         *keys,
-        to_double(F.col("_closing")).alias("mean_closing"),
-        to_double(F.col("_earlier")).alias("year_ago_closing"),
-        to_double(change).alias("change"),
-        to_double(percent_change(F.col("_earlier"), F.col("_closing"))).alias("change_percent"),
+        F.col("_closing").alias("mean_closing"),
+        F.col("_earlier").alias("year_ago_closing"),
+        difference("_earlier", "_closing").alias("change"),
+        percent_change("_earlier", "_closing").alias("change_percent"),
     )

@@ -7,7 +7,7 @@ Parquet) and returns a DataFrame; nothing is collected to the driver.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import approx, comparisons, growth, messages, monthly, quality, ranges, records, sectors
+from bourse.operators import approx, channels, comparisons, growth, messages, monthly, quality, ranges, records, sectors
 from bourse.plans.stages import materialize
 from bourse.sources.files import read_table
 
@@ -278,3 +278,19 @@ def monthly_record_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 def industry_growth_report(spark: SparkSession, folder: str) -> DataFrame:
     return sectors.industry_growth_report(monthly_records(spark, folder))
+
+
+def listing_yearly_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.listing_yearly_volatility(monthly_records(spark, folder))
+
+
+def top_growth_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.top_growth_follow_up(monthly_records(spark, folder))
+
+
+def record_last_published(spark: SparkSession, folder: str) -> DataFrame:
+    return channels.record_last_published(record_lines(spark, folder), message_log(spark, folder))
+
+
+def weekly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.weekly_message_counts(message_log(spark, folder))

@@ -607,7 +607,73 @@ SELECT company_code, trading_year, trading_month,
        CASE WHEN c IS NULL OR p IS NULL THEN []::VARCHAR[] ELSE found END AS differing
 FROM compared"""
 
+WEEKLY_MESSAGE_COUNTS_SQL = """WITH m AS (
+  SELECT timestamp AS t, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+  FROM quote_messages
+)
+SELECT date_trunc('week', t)::DATE AS week_start,
+       count(*) FILTER (WHERE NOT coalesce(t + INTERVAL 168 HOUR < reached, false)) AS on_time,
+       count(*) FILTER (WHERE t + INTERVAL 168 HOUR < reached) AS late
+FROM m GROUP BY week_start"""
+
+RECORD_LAST_PUBLISHED_SQL = f"""WITH {MESSAGES},
+sent AS (
+  SELECT d.*, m.timestamp AS at, row_number() OVER (PARTITION BY company_code, m.timestamp
+                                                    ORDER BY d.partition DESC, d."offset" DESC) AS place
+  FROM decoded d JOIN quote_messages m ON d.partition = m.partition AND d."offset" = m."offset"
+  WHERE company_code IS NOT NULL
+),
+docs AS (
+  SELECT file_name, line_no, arrived_at, CASE WHEN {_is_object('line')} THEN line END AS doc FROM record_lines
+),
+found AS (
+  SELECT file_name, line_no, arrived_at, {_field('doc', 'company_code', 'text')} AS company_code,
+         {_field('doc', 'trading_year', 'int')} AS trading_year, {_field('doc', 'trading_month', 'int')} AS trading_month,
+         {_field('doc', 'closing', 'double')} AS closing
+  FROM docs
+)
+SELECT r.file_name, r.line_no, r.company_code, r.trading_year, r.trading_month, r.closing, s.partition, s."offset",
+       s.at AS published_at, s.trading_year AS published_year, s.trading_month AS published_month, s.closing AS published_closing
+FROM found r ASOF LEFT JOIN (SELECT * FROM sent WHERE place = 1) s ON r.company_code = s.company_code AND r.arrived_at >= s.at
+WHERE r.company_code IS NOT NULL"""
+
+LISTING_YEARLY_VOLATILITY_SQL = f"""WITH {MONTHLY},
+months AS (
+  SELECT DISTINCT company_code, company_name, trading_year, trading_year * 12 + trading_month AS p, close_c::DOUBLE / 100 AS price
+  FROM monthly WHERE company_name IS NOT NULL AND trading_year IS NOT NULL AND trading_month IS NOT NULL AND close_c IS NOT NULL
+),
+returns AS (
+  SELECT company_code, company_name, trading_year,
+         (price - lag(price) OVER w) * 100 / nullif(lag(price) OVER w, 0) AS gain
+  FROM months WINDOW w AS (PARTITION BY company_code, company_name ORDER BY p)
+)
+SELECT company_code, company_name, trading_year, count(gain) AS returns, stddev_samp(gain) AS volatility
+FROM returns GROUP BY company_code, company_name, trading_year"""
+
+TOP_GROWTH_FOLLOW_UP_SQL = f"""WITH {MONTHLY},
+months AS (
+  SELECT DISTINCT company_code, trading_year AS y, trading_month AS m, open_c, close_c
+  FROM monthly WHERE trading_year IS NOT NULL AND trading_month IS NOT NULL
+),
+ends AS (SELECT company_code, y, min(m) AS first, max(m) AS last FROM months GROUP BY company_code, y),
+yearly AS (
+  SELECT e.company_code, e.y, {_signed_half_up('(b.close_c - a.open_c) * 10000', 'a.open_c')} AS g
+  FROM ends e JOIN months a ON a.company_code = e.company_code AND a.y = e.y AND a.m = e.first
+  JOIN months b ON b.company_code = e.company_code AND b.y = e.y AND b.m = e.last
+),
+known AS (SELECT *, row_number() OVER (PARTITION BY y ORDER BY g DESC, company_code) AS place FROM yearly WHERE g IS NOT NULL)
+SELECT k.y AS trading_year, (SELECT count(*) FROM known p WHERE p.y = k.y - 1 AND p.place <= 10)::INT AS picks,
+       count(p.g)::INT AS followed, {_half_up('sum(k.g) FILTER (WHERE p.g IS NOT NULL)', 'count(p.g)')}::DOUBLE / 100 AS picks_growth,
+       {_half_up('sum(k.g)', 'count(*)')}::DOUBLE / 100 AS all_growth
+FROM known k LEFT JOIN known p ON p.company_code = k.company_code AND p.y = k.y - 1 AND p.place <= 10
+GROUP BY k.y HAVING picks > 0"""
+
 DUCKDB_SQL: dict[str, str] = {
+    "weekly_message_counts": WEEKLY_MESSAGE_COUNTS_SQL,
+    "record_last_published": RECORD_LAST_PUBLISHED_SQL,
+    "listing_yearly_volatility": LISTING_YEARLY_VOLATILITY_SQL,
+    "top_growth_follow_up": TOP_GROWTH_FOLLOW_UP_SQL,
     "monthly_record_reconciliation": MONTHLY_RECORD_RECONCILIATION_SQL,
     "industry_growth_report": INDUSTRY_GROWTH_REPORT_SQL,
     "listing_market_beta": LISTING_MARKET_BETA_SQL,

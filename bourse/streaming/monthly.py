@@ -20,21 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bourse.functions.numeric import mean_from_parts, mean_parts, to_double
+from bourse.functions.numeric import mean_from_parts, mean_parts
 from bourse.operators.monthly import MONTHLY_KEYS, join_listings, with_trading_period
 from bourse.plans.stages import Workspace, read_if_present
 from bourse.schemas import MONTHLY_COLUMNS, PRICE_COLUMNS
 from bourse.streaming.sinks import with_trigger
 
 TARGET_KEYS = ["company_code", "trading_year", "trading_month"]
+PARTS = ["whole", "fraction", "large", "count"]
 
 
 def month_state(quotes: DataFrame) -> DataFrame:
     """Per code and month: exact partial sums and counts of each price column."""
     parts = []
     for c in PRICE_COLUMNS:
-        w, f, n = mean_parts(c)
-        parts += [w.alias(f"{c}_whole"), f.alias(f"{c}_fraction"), n.alias(f"{c}_count")]
+        parts += [part.alias(f"{c}_{name}") for part, name in zip(mean_parts(c), PARTS, strict=True)]
     return with_trading_period(quotes).groupBy(*MONTHLY_KEYS).agg(*parts)
 
 
@@ -42,12 +42,7 @@ def month_means(state: DataFrame) -> DataFrame:
     """Rounded means from :func:`month_state` rows, as ``monthly_price_averages``."""
     return state.select(
         *MONTHLY_KEYS,
-        *[
-            to_double(
-                mean_from_parts(F.col(f"{c}_whole"), F.col(f"{c}_fraction"), F.col(f"{c}_count"))
-            ).alias(c)
-            for c in PRICE_COLUMNS
-        ],
+        *[mean_from_parts(*[F.col(f"{c}_{name}") for name in PARTS]).alias(c) for c in PRICE_COLUMNS],
     )
 
 
