@@ -7,6 +7,7 @@ import random
 import pytest
 
 from bourse.operators import channels, growth, messages, monthly, records, sectors
+from bourse.plans.ingest import set_aside
 from bourse.plans.sql import preview
 from bourse.schemas import MESSAGE_SCHEMA, MONTHLY_COLUMNS
 from bourse.sources.feeds import read_record_files_inferred
@@ -79,6 +80,14 @@ def test_a_repeated_key_takes_its_last_value(spark):
     assert records.malformed_record_lines(lines).count() == 0
 
 
+def test_rejected_rows_are_kept_once(spark, scratch):
+    bad = messages.malformed_messages(log(spark, [(0, 0, 0, "{}"), (0, 1, 0, None), (0, 2, 0, "[1]")]))
+    for _ in range(2):
+        kept = set_aside(bad, f"{scratch}/bad")
+        assert sorted((r.offset, r.reason) for r in kept.collect()) == [(1, "null_value"), (2, "not_json_object")]
+    assert set_aside(bad.limit(0), f"{scratch}/none").count() == 0
+
+
 def test_huge_and_tiny_prices_spoil_no_other_row(spark):
     prices = {"A": (1e30, 3e30), "B": (2.0, 3.0), "C": (1e-15, 2e-15), "D": (1e300, -1e300), "E": (3.0, 1e40), "F": (0.0, 1e40)}
     rows = [(2020, m, c, c, "x", c, "y", o, p, p, p, p) for c, (o, p) in prices.items() for m in (1, 12)]
