@@ -7,7 +7,9 @@ Parquet) and returns a DataFrame; nothing is collected to the driver.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import approx, channels, comparisons, growth, messages, monthly, quality, ranges, records, sectors
+from bourse.operators import (
+    approx, channels, comparisons, growth, history, messages, monthly, peers, quality, ranges, records, sectors, trends,
+)
 from bourse.plans.stages import materialize
 from bourse.sources.files import read_table
 
@@ -294,3 +296,15 @@ def record_last_published(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     return messages.weekly_message_counts(message_log(spark, folder))
+
+
+def company_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.company_attribute_history(message_log(spark, folder))
+
+
+def listing_peers(spark: SparkSession, folder: str) -> DataFrame:
+    return peers.listing_peers(listings(spark, folder), quotes(spark, folder))
+
+
+def moving_average_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.moving_average_crossings(quotes(spark, folder))

@@ -638,6 +638,63 @@ SELECT r.file_name, r.line_no, r.company_code, r.trading_year, r.trading_month,
 FROM found r ASOF LEFT JOIN (SELECT * FROM sent WHERE place = 1) s ON r.company_code = s.company_code AND r.arrived_at >= s.at
 WHERE r.company_code IS NOT NULL"""
 
+COMPANY_ATTRIBUTE_HISTORY_SQL = f"""WITH {MESSAGES},
+sent AS (
+  SELECT company_code, m.timestamp AS sent_at, d.partition AS p, d."offset" AS o,
+         last_value(company_name IGNORE NULLS) OVER w AS company_name, last_value(headquarters IGNORE NULLS) OVER w AS headquarters,
+         last_value(sector IGNORE NULLS) OVER w AS sector, last_value(sub_industry IGNORE NULLS) OVER w AS sub_industry
+  FROM decoded d JOIN quote_messages m ON d.partition = m.partition AND d."offset" = m."offset"
+  WHERE company_code IS NOT NULL
+  WINDOW w AS (PARTITION BY company_code ORDER BY m.timestamp, d.partition, d."offset" ROWS UNBOUNDED PRECEDING)
+),
+compared AS (
+  SELECT *, lag(attributes) OVER (PARTITION BY company_code ORDER BY sent_at, p, o) AS before
+  FROM (SELECT *, [company_name, headquarters, sector, sub_industry]::VARCHAR AS attributes FROM sent)
+)
+SELECT company_code, row_number() OVER w AS version, company_name, headquarters, sector, sub_industry,
+       sent_at AS valid_from, lead(sent_at) OVER w AS valid_to
+FROM compared WHERE before IS NULL OR attributes <> before
+WINDOW w AS (PARTITION BY company_code ORDER BY sent_at, p, o)"""
+
+LISTING_PEERS_SQL = f"""WITH spans AS (
+  SELECT code, min(try_strptime(trading_date, '%d/%m/%Y')::DATE) AS a, max(try_strptime(trading_date, '%d/%m/%Y')::DATE) AS b
+  FROM daily_quotes WHERE {VALID_DATE} GROUP BY code
+),
+listed AS (
+  SELECT DISTINCT sub_industry, code, a, b FROM listings JOIN spans USING (code) WHERE sub_industry IS NOT NULL
+),
+pairs AS (
+  SELECT l.sub_industry, l.code, r.code AS peer, least(l.b, r.b) - greatest(l.a, r.a) + 1 AS days
+  FROM listed l JOIN listed r ON l.sub_industry = r.sub_industry AND l.code <> r.code AND l.a <= r.b AND r.a <= l.b
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY sub_industry, code) AS peers,
+         row_number() OVER (PARTITION BY sub_industry, code ORDER BY days DESC, peer) AS place
+  FROM pairs
+)
+SELECT l.sub_industry, l.code AS company_code, a AS first_day, b AS last_day, coalesce(peers, 0) AS peers,
+       peer AS closest_peer, coalesce(days, 0)::INT AS shared_days
+FROM listed l LEFT JOIN ranked r ON l.sub_industry = r.sub_industry AND l.code = r.code AND place = 1"""
+
+MOVING_AVERAGE_CROSSINGS_SQL = f"""WITH daily AS (
+  SELECT code, try_strptime(trading_date, '%d/%m/%Y')::DATE AS d,
+         {_half_up("sum((close::DECIMAL(38,6) * 1000000)::HUGEINT)", "100 * count(close)")} AS units
+  FROM daily_quotes WHERE {VALID_DATE} AND close IS NOT NULL GROUP BY ALL
+),
+sums AS (
+  SELECT code, d, row_number() OVER (PARTITION BY code ORDER BY d) AS n,
+         sum(units) OVER (PARTITION BY code ORDER BY d ROWS 49 PRECEDING) AS s,
+         sum(units) OVER (PARTITION BY code ORDER BY d ROWS 199 PRECEDING) AS l
+  FROM daily
+),
+signs AS (
+  SELECT *, sign(4 * s - l) AS now, lag(sign(4 * s - l)) OVER (PARTITION BY code ORDER BY d) AS before
+  FROM sums WHERE n >= 200 AND 4 * s <> l
+)
+SELECT code, d AS trading_date, CASE WHEN now > 0 THEN 'up' ELSE 'down' END AS signal,
+       s::DOUBLE / 500000 AS short_average, l::DOUBLE / 2000000 AS long_average
+FROM signs WHERE now <> before"""
+
 LISTING_YEARLY_VOLATILITY_SQL = f"""WITH {MONTHLY},
 months AS (
   SELECT DISTINCT company_code, company_name, trading_year, trading_year * 12 + trading_month AS p, close_c::DOUBLE / 100 AS price
@@ -671,6 +728,9 @@ GROUP BY k.y HAVING picks > 0"""
 
 DUCKDB_SQL: dict[str, str] = {
     "weekly_message_counts": WEEKLY_MESSAGE_COUNTS_SQL,
+    "company_attribute_history": COMPANY_ATTRIBUTE_HISTORY_SQL,
+    "listing_peers": LISTING_PEERS_SQL,
+    "moving_average_crossings": MOVING_AVERAGE_CROSSINGS_SQL,
     "record_last_published": RECORD_LAST_PUBLISHED_SQL,
     "listing_yearly_volatility": LISTING_YEARLY_VOLATILITY_SQL,
     "top_growth_follow_up": TOP_GROWTH_FOLLOW_UP_SQL,
