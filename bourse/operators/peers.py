@@ -61,18 +61,21 @@ def _closest_other_span(spans: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("days")).alias("days"), F.col("other.code").alias("code"))).alias("closest"))
 
 
-def listing_peers(listings: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per ticker and sub-industry: how many others were traded in its time, and which for longest.
-
-    A ticker's span runs from its first to its last readable trading date.
-    The closest peer shares the most calendar days, ties by lowest code.
-    Repeated rows in either table change nothing.
-    """
+def listing_spans(listings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per ticker and sub-industry, the days (since 1970) of its first and last readable trading date."""
     day = F.unix_date(parse_trading_date("trading_date"))
     traded = quotes.select("code", day.alias("day")).where("day is not null").groupBy("code").agg(
         F.min("day").alias("first"), F.max("day").alias("last"))
-    spans = listings.where("sub_industry is not null").select("sub_industry", "code").distinct().join(traded, "code")
+    return listings.where("sub_industry is not null").select("sub_industry", "code").distinct().join(traded, "code")
+
 
+def listing_peers(spans: DataFrame) -> DataFrame:
+    """Per ticker and sub-industry: how many others were traded in its time, and which for longest.
+
+    ``spans`` comes from :func:`listing_spans` and is read several times, so
+    save it first.  The closest peer shares the most calendar days, ties by
+    lowest code.
+    """
     same_span = Window.partitionBy(*SPAN).orderBy("code")
     twin = F.when(F.first("code").over(same_span) != F.col("code"), F.first("code").over(same_span)).otherwise(F.lead("code").over(same_span))
     counted = _overlap_counts(spans).withColumn("twin", twin)

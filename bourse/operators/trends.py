@@ -19,10 +19,14 @@ def moving_average_crossings(quotes: DataFrame, short: int = 50, long: int = 200
         "trading_date is not null and close is not null").groupBy("code", "trading_date").agg(
             mean_half_up("close", places=4).try_cast("decimal(28,4)").alias("close")).where("close is not null")
     by_day = Window.partitionBy("code").orderBy("trading_date")
-    sums = daily.select(
-        "code", "trading_date", F.row_number().over(by_day).alias("day"),
-        F.sum("close").over(by_day.rowsBetween(1 - short, 0)).alias("short_sum"),
-        F.sum("close").over(by_day.rowsBetween(1 - long, 0)).alias("long_sum")).where(F.col("day") >= long)
+    # Differences of running sums, since a window that slides adds up all its rows again for each day.
+    running = daily.select("code", "trading_date", F.row_number().over(by_day).alias("day"),
+                           F.sum("close").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("total"))
+
+    def last(days: int):
+        return F.col("total") - F.coalesce(F.lag("total", days).over(by_day), F.lit(0))
+
+    sums = running.withColumn("short_sum", last(short)).withColumn("long_sum", last(long)).where(F.col("day") >= long)
     above = F.col("short_sum") * long > F.col("long_sum") * short
     differing = sums.where(F.col("short_sum") * long != F.col("long_sum") * short).withColumn("above", above)
     return differing.withColumn("was_above", F.lag("above").over(by_day)).where("above != was_above").select(

@@ -303,7 +303,8 @@ def company_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_peers(spark: SparkSession, folder: str) -> DataFrame:
-    return peers.listing_peers(listings(spark, folder), quotes(spark, folder))
+    # The spans are read in several branches; aggregate the prices once.
+    return peers.listing_peers(materialize(peers.listing_spans(listings(spark, folder), quotes(spark, folder)), "spans"))
 
 
 def moving_average_crossings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ import json
 import random
 
 from bourse.operators.history import company_attribute_history
-from bourse.operators.peers import listing_peers
+from bourse.operators.peers import listing_peers, listing_spans
 from bourse.operators.trends import moving_average_crossings
 from bourse.schemas import MESSAGE_SCHEMA
 from tests.fixtures import listings_df, quotes_df
@@ -35,7 +35,7 @@ def test_peers_equal_all_pairs(spark):
             spans[group, f"{group}{i:02d}"] = (first, first + draw.choice([0, 1, 5, 20, 20]))
     listed = [(code, code, "x", "s", group) for group, code in spans] * 2 + [("none00", "n", "x", "s", "one"), ("many00", "m", "x", "s", None)]
     quotes = [quote(code, day) for (_, code), span in spans.items() for day in span] + [("one00", "31/2/1999", 1.0, 1.0, 1.0, 1.0, 1.0)]
-    found = {(r.sub_industry, r.company_code): tuple(r)[2:] for r in listing_peers(listings_df(spark, listed), quotes_df(spark, quotes)).collect()}
+    found = {(r.sub_industry, r.company_code): tuple(r)[2:] for r in listing_peers(listing_spans(listings_df(spark, listed), quotes_df(spark, quotes))).collect()}
     assert found == {
         (group, code): (START + datetime.timedelta(days=span[0]), START + datetime.timedelta(days=span[1]),
                         *closest(span, {c: s for (g, c), s in spans.items() if g == group and c != code}))
@@ -43,7 +43,7 @@ def test_peers_equal_all_pairs(spark):
 
 
 def test_no_peers_without_rows(spark):
-    assert listing_peers(listings_df(spark, []), quotes_df(spark, [])).count() == 0
+    assert listing_peers(listing_spans(listings_df(spark, []), quotes_df(spark, []))).count() == 0
 
 
 def test_crossings_skip_equal_averages_and_missing_days(spark):
