@@ -103,3 +103,16 @@ def test_price_table_is_replaced_and_read_by_year(spark, scratch):
         assert spark.read.parquet(f"{scratch}/bad").count() == 2
     plan = table.where("trading_year = 2021")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trading_year" in plan
+
+
+def test_revisions_of_a_tickers_months_share_one_state(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name, arrived, opening in [("a.json", 1_600_000_000, 1), ("b.json", 1_600_000_100, 2)]:
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as file:
+            file.writelines(f'{{"company_code":"AB","trading_year":2020,"trading_month":{m},"opening":{opening * m % 4}}}\n' for m in (1, 2, 3, 4))
+        os.utime(f"{scratch}/in/{name}", (arrived, arrived))
+        query = stream_record_revisions(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk", "available_now")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    found = {(r.line_no, r.trading_month, r.previous_line_no, *r.changed) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert found == {(m, m, m, "opening") for m in (1, 2, 3)}
