@@ -5,6 +5,7 @@ import random
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,6 +86,14 @@ def test_overlap_groups_equal_all_pairs(spark, monkeypatch, family_rows):
     assert overlap.overlap_groups(documents(spark, []).limit(0)).count() == 0
 
 
+def test_packed_marks_come_back_and_compress():
+    shingles = np.sort(np.random.default_rng(3).integers(0, 2**59, 60_000, dtype=np.uint64))
+    marks = overlap._marks(shingles, 5)
+    packed = overlap._packed(marks)
+    assert (overlap._unpacked(packed) == marks).all()
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 0.8 * len(pa.compress(marks.tobytes(), "lz4", asbytes=True))
+
+
 def test_vectors_link_like_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(30, 16))
