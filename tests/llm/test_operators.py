@@ -86,6 +86,32 @@ def test_overlap_groups_equal_all_pairs(spark, monkeypatch, family_rows):
     assert overlap.overlap_groups(documents(spark, []).limit(0)).count() == 0
 
 
+def test_texts_without_company_are_not_shuffled(spark, monkeypatch, capsys):
+    saved, save = {}, Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda self, df, name="table": save(self, saved.setdefault(name, df) if name == "sets" else df, name))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        overlap.overlap_groups(documents(spark, ["a b c d e f", "A b c d e f", "g h i j k l"]))
+        capsys.readouterr()
+        saved["sets"].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    _, below = capsys.readouterr().out.split("MapInArrow")
+    assert "SortMergeJoin" not in below
+
+
+@pytest.mark.parametrize("most", [8_192, 1])
+def test_all_first_keys_and_few_others_pass_the_bitmaps(spark, monkeypatch, most):
+    monkeypatch.setattr(overlap, "FILTER_BLOCKS", most)
+    texts = spark.range(-20_000, 20_000).selectExpr("nullif(id, 0) AS key", "'text' AS text")
+    classes = texts.where("key IS NULL OR key % 20 = 0").selectExpr("key AS first")
+    passed = {r.key for r in overlap._possible_firsts(texts, classes).collect()}
+    firsts = {r.first for r in classes.collect()}
+    assert firsts <= passed
+    assert len(passed - firsts) < 0.1 * 38_000
+
+
 def test_packed_marks_come_back_and_compress():
     shingles = np.sort(np.random.default_rng(3).integers(0, 2**59, 60_000, dtype=np.uint64))
     marks = overlap._marks(shingles, 5)
