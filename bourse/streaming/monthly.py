@@ -8,15 +8,14 @@ micro-batch carries the full current means of the months it touched; they
 are joined to the static listing table and merged into the target table,
 replacing the rows of those months.
 
-The target is a Parquet folder partitioned by ``trading_year``; a merge
-rewrites only the years it touches (dynamic partition overwrite).  The
-merged rows are materialized under ``spark.checkpoint.dir`` first, which
-cuts the read of the target out of the lineage before the same folder is
-overwritten.  A replayed batch recomputes the same rows, so merges are
-idempotent.
+The target is a Parquet folder partitioned by ``trading_year``; a merge reads
+and rewrites only the years it touches.  With dynamic partition overwrite the
+new files are staged until all rows are written, so the folder can be read
+and replaced in one job.  A replayed batch recomputes the same rows, so merges
+are idempotent.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,7 +54,7 @@ def merge_months(spark: SparkSession, updated: DataFrame, path: str) -> None:
     """Replace the rows of every (code, year, month) in ``updated`` inside ``path``."""
     current = read_target(spark, path)
     with Workspace(spark, "monthly-merge") as workspace:
-        merged = updated if current is None else workspace.save(_merged(current, updated))
+        merged = updated if current is None else _merged(current, updated, workspace)
         (
             merged.select(*MONTHLY_COLUMNS)
             .write.mode("overwrite")
@@ -65,16 +64,19 @@ def merge_months(spark: SparkSession, updated: DataFrame, path: str) -> None:
         )
 
 
-def _merged(current: DataFrame, updated: DataFrame) -> DataFrame:
-    """The touched years: ``updated`` and the current rows of the other months."""
-    years = updated.select("trading_year").distinct()
-    touched = current.join(
-        years, current["trading_year"].eqNullSafe(years["trading_year"]), "left_semi"
-    )
-    keys = updated.select(*TARGET_KEYS).distinct()
-    on = [touched[k].eqNullSafe(keys[k]) for k in TARGET_KEYS]
-    kept = touched.join(keys, on, "left_anti")
-    return kept.unionByName(updated)
+def _merged(current: DataFrame, updated: DataFrame, workspace: Workspace) -> DataFrame:
+    """The touched years: ``updated`` and the current rows of the other months.
+
+    The updated months are read twice, so they are saved, not computed again.
+    Their years are noted on the way; given as values, not by a join, they keep
+    Spark from reading the folders of the other years.
+    """
+    year = F.col("trading_year")
+    noted = Observation()
+    updated = workspace.save(updated.observe(noted, F.collect_set(year).alias("years"), F.count_if(year.isNull()).alias("undated")))
+    touched = current.where(year.isin(list(noted.get["years"])) | (year.isNull() if noted.get["undated"] else F.lit(False)))
+    on = [touched[k].eqNullSafe(updated[k]) for k in TARGET_KEYS]
+    return touched.join(updated, on, "left_anti").unionByName(updated)
 
 
 def stream_monthly_stock_data(
@@ -92,11 +94,8 @@ def stream_monthly_stock_data(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch several times; the state must be updated once.
-        batch.persist()
         updated = join_listings(month_means(batch), listings).select(*MONTHLY_COLUMNS)
         merge_months(batch.sparkSession, updated, target)
-        batch.unpersist()
 
     writer = (
         month_state(quotes)

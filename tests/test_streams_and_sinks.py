@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators import growth, monthly
 from bourse.plans import reports
-from bourse.schemas import MONTHLY_COLUMNS, QUOTE_SCHEMA
+from bourse.schemas import MONTHLY_COLUMNS, MONTHLY_SCHEMA, QUOTE_SCHEMA
 from bourse.sources import feeds
 from bourse.sources.files import read_listings_csv, read_quotes_csv
 from bourse.streaming import monthly as monthly_stream
@@ -81,6 +81,33 @@ def test_monthly_stream_equals_batch(spark, scratch):
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
+def test_monthly_merge_computes_updates_once_and_reads_touched_years(spark, scratch):
+    def record(year, month, code, opening, name="N"):
+        return (year, month, code, name, None, "S", "I", opening, None, 1.0, 1.0, 1.0)
+
+    path = os.path.join(scratch, "monthly")
+    kept = [record(2020, 1, "A", 1.0), record(2021, 2, "A", 2.0), record(None, None, "B", 3.0)]
+    replaced = [record(2021, 1, "A", 4.0), record(2021, 1, "A", 4.0), record(None, None, "A", 5.0)]
+    monthly_stream.merge_months(spark, spark.createDataFrame(kept + replaced, MONTHLY_SCHEMA).coalesce(1), path)
+    untouched = glob.glob(f"{path}/trading_year=2020/*.parquet")
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    new = [record(2021, 1, "A", 6.0), record(2021, 1, "A", 6.0, name=None), record(None, None, "A", 7.0), record(2022, 1, "C", 8.0)]
+    updated = spark.createDataFrame(spark.sparkContext.parallelize(new, 2).map(count), MONTHLY_SCHEMA)
+    monthly_stream.merge_months(spark, updated, path)
+    assert as_multiset(monthly_stream.read_monthly_table(spark, path).collect()) == as_multiset(kept + new)
+    assert computed.value == len(new)
+    assert glob.glob(f"{path}/trading_year=2020/*.parquet") == untouched
+
+    monthly_stream.merge_months(spark, updated.limit(0), path)
+    assert as_multiset(monthly_stream.read_monthly_table(spark, path).collect()) == as_multiset(kept + new)
+
+
 def test_csv_readers_bind_by_header(spark, scratch):
     path = os.path.join(scratch, "listings.csv")
     with open(path, "w", encoding="utf-8") as fh:
