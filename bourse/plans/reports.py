@@ -28,8 +28,12 @@ SECTOR_COLUMNS = ["sector", "trading_year", "growth"]
 
 
 def growth_reports(monthly_records: DataFrame, n: int = 10) -> dict[str, DataFrame]:
-    """The three reports, each a bounded single-partition frame."""
-    yearly = sectors.sector_yearly_growth(monthly_records)
+    """The three reports, each a bounded single-partition frame.
+
+    Both sector reports rank the same few rows, one per sector and year.  These
+    are saved, so the monthly records are aggregated once for the two.
+    """
+    yearly = materialize(sectors.sector_yearly_growth(monthly_records), "yearly-growth")
     return {
         "top_growth": sectors.single_partition_report(
             growth.top_growth_companies(monthly_records, n), [F.col("position")]

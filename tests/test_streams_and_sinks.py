@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from bourse.operators import growth, monthly
+from bourse.operators import growth, monthly, sectors
 from bourse.plans import reports
 from bourse.schemas import MONTHLY_COLUMNS, MONTHLY_SCHEMA, QUOTE_SCHEMA
 from bourse.sources import feeds
@@ -108,6 +108,25 @@ def test_monthly_merge_computes_updates_once_and_reads_touched_years(spark, scra
     assert as_multiset(monthly_stream.read_monthly_table(spark, path).collect()) == as_multiset(kept + new)
 
 
+def test_sector_reports_share_one_aggregation(spark):
+    rows = monthly.monthly_stock_data(listings_df(spark), quotes_df(spark)).collect()
+    # Repeated, sectorless and undated rows, made up for the test.
+    rows += [rows[0], (2020, 1, "X", "N", None, None, "I", 1.0, 2.0, 1.0, 1.0, 1.0), (None, None, "X", "N", None, "Tech", "I", 1.0, 2.0, 1.0, 1.0, 1.0)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    found = reports.growth_reports(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(count), MONTHLY_SCHEMA))
+    found = {name: report.collect() for name, report in found.items()}
+    assert read.value == 2 * len(rows)  # once for the companies, once for the sectors
+
+    yearly = sectors.sector_yearly_growth(spark.createDataFrame(rows, MONTHLY_SCHEMA))
+    assert found["sector_worst_year"] == sectors.sector_worst_year(yearly).collect()
+    assert found["sector_best_year"] == sectors.sector_best_year(yearly).collect()
+
+
 def test_csv_readers_bind_by_header(spark, scratch):
     path = os.path.join(scratch, "listings.csv")
     with open(path, "w", encoding="utf-8") as fh:
