moving_average_crossings: work out each day's mean close once

Symptom: The step between the two shuffles took most of the query's time.
Evidence: Its plan held the exact mean of a day twice, once in a filter for days without a close and once in the column itself; that stage took 92 of about 118 CPU seconds over 0.08 GB.
Fix: Days without a close are dropped after the running sums, which skip them anyway, so no filter repeats the mean.
Effect: at 1 GB of input CPU 1865 -> 901 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 114 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10544 -> 4525 s, shuffle 8.18 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 103 -> 38 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1647 -> 732 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 113 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,11 +17,13 @@ def moving_average_crossings(quotes: DataFrame, short: int = 50, long: int = 200
     """
     daily = quotes.select("code", parse_trading_date("trading_date").alias("trading_date"), "close").where(
         "trading_date is not null and close is not null").groupBy("code", "trading_date").agg(
-            mean_half_up("close", places=4).try_cast("decimal(28,4)").alias("close")).where("close is not null")
+            mean_half_up("close", places=4).try_cast("decimal(28,4)").alias("close"))
     by_day = Window.partitionBy("code").orderBy("trading_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
     # Differences of running sums, since a window that slides adds up all its rows again for each day.
-    running = daily.select("code", "trading_date", F.row_number().over(by_day).alias("day"),
-                           F.sum("close").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("total"))
+    # Days without a close go after this window: a filter right on the means would work each of them out twice.
+    running = daily.select("*", F.count("close").over(so_far).alias("day"), F.sum("close").over(so_far).alias("total")).where(
+        "close is not null")
 
     def last(days: int):
         return F.col("total") - F.coalesce(F.lag("total", days).over(by_day), F.lit(0))

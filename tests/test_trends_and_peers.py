@@ -54,6 +54,18 @@ def test_crossings_skip_equal_averages_and_missing_days(spark):
     assert found == [("A", START + datetime.timedelta(days=8), "down", 2.0, 5.0), ("A", START + datetime.timedelta(days=11), "up", 9.0, 5.5)]
 
 
+def test_crossings_work_out_each_mean_once(spark):
+    closes = [8.0, 8.0, 2.0, 9.0, 9.0, 1.0]
+    rows = [quote("A", 3 * day, close) for day, close in enumerate(closes)]
+    # Days without a usable close, before, between and after the others: made up for the test.
+    unusable = [quote("A", day, close) for day, close in [(-1, None), (1, float("nan")), (4, 1e30), (7, None), (8, -1e30), (16, float("nan"))]]
+    crossings = moving_average_crossings(quotes_df(spark, unusable + rows), short=1, long=2)
+    found = [tuple(r)[1:3] for r in crossings.orderBy("trading_date").collect()]
+    assert found == [(START + datetime.timedelta(days=9), "up"), (START + datetime.timedelta(days=15), "down")]
+    steps = crossings._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("try_cast(" in step for step in steps) == 1
+
+
 def test_history_keeps_known_values_and_counts_returns(spark):
     def message(offset, hours, sector, partition=0, **more):
         record = {"company_code": "A", "company_name": "Alpha", "sector": sector, **more}
